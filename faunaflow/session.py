@@ -53,3 +53,29 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the output root for one run of one job."""
     return f"{output_root(spark)}/faunaflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Only the remote API reader runs Python on executors.  Where the package is
+    installed on the workers this does nothing harmful; otherwise the package
+    folder is zipped on the driver and distributed with ``addPyFile``.
+    """
+    if spark.conf.get("faunaflow.shipped", "false") == "true":
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="faunaflow-pkg-")
+    archive = os.path.join(staging, "faunaflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("faunaflow.shipped", "true")
