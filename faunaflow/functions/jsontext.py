@@ -24,8 +24,12 @@ def repair_count(body: Column) -> Column:
 
 
 def parses(text: Column) -> Column:
-    """True when the text is a JSON document."""
-    return F.try_parse_json(text).isNotNull()
+    """True when the text is a JSON document.
+
+    Repeated members are allowed (the last one wins), as in any JSON decoder;
+    the variant parser would reject them, so the root path is read instead.
+    """
+    return F.get_json_object(text, "$").isNotNull()
 
 
 def member(text: Column, name: str) -> Column:
