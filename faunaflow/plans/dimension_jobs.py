@@ -346,3 +346,21 @@ def table_overwrite(spark: SparkSession, data_dir: str, table: str = "taxo_group
     stored = spark.read.parquet(path)
     pick = [F.col(c) if c in stored.columns else F.lit(None).cast("string").alias(c) for c in ("id", "name", "access_mode")]
     return stored.select(*pick)
+
+
+# ---------------------------------------------------------------- reference SQL of the page-level jobs
+# Plain SQL over the api_pages table, stating what the jobs above return.
+
+PAGE_SCAN_SQL = """
+SELECT page_id, table_name, key_id, page_no, file_name, body FROM api_pages
+WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages) AND table_name = 'observations'
+  AND page_no >= 1 AND page_no < 1000
+"""
+
+JSON_REPAIR_SQL = """
+SELECT page_id,
+  CAST((length(body) - length(replace(body, '"comment": ,', ''))) / length('"comment": ,') AS INTEGER) AS n_repairs,
+  replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS repaired_body,
+  json_valid(replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",')) AS valid_after
+FROM api_pages
+"""
