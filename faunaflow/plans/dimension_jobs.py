@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faunaflow import spec
 from faunaflow.functions import typing as vt
-from faunaflow.functions.jsontext import as_map, int_text, parses, repair_count, repaired
+from faunaflow.functions.jsontext import int_text, parses, repair_count, repaired
 from faunaflow.operators import flatten, records
 from faunaflow.plans.inputs import Warehouse
 from faunaflow.session import new_output_dir
@@ -92,9 +92,10 @@ def quarantine_split(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     its top-level value has no data member ('no_data').
     """
     body = repaired(F.col("body"))
-    top = as_map(body)
-    reason = F.when(~parses(body), F.lit("unparseable")).when(
-        ~F.coalesce(F.map_contains_key(top, "data"), F.lit(False)), F.lit("no_data")
+    # one pass over the document: the top-level member names (NULL unless it is a JSON object)
+    keys = F.json_object_keys(body)
+    reason = F.when(keys.isNull() & ~parses(body), F.lit("unparseable")).when(
+        ~F.coalesce(F.array_contains(keys, "data"), F.lit(False)), F.lit("no_data")
     )
     tagged = pages.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
@@ -285,7 +286,8 @@ def load_dimensions(w: Warehouse) -> DataFrame:
         names = ", ".join(sorted(r["table_name"] for r in bad))
         raise ValueError(f"repeated ids in dimension tables that are not purged: {names}")
     purged = records.purge_repeated(recs.where(F.col("table_name").isin(list(spec.PURGED_TABLES))), F.col("rec")["id"])
-    return others.unionByName(purged)
+    # several writes and an inference pass read these records: store them once in the checkpoint folder
+    return others.unionByName(purged).checkpoint(eager=True)
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ class Warehouse:
         ``copies``: 'last' (the restarted run's copy), 'first', or 'all'.
         """
         sel = P.select_pages(self.all_pages, snapshot or self.latest, tables, exclude)
-        return sel if copies == "all" else P.one_copy_per_chain_page(sel, copies)
+        kept = sel if copies == "all" else P.one_copy_per_chain_page(sel, copies)
+        return P.spread_for_parsing(kept, sel)
 
     def records(self, table: str, snapshot: str | None = None, carry: Sequence[str] = ("page_id", "table_name")) -> DataFrame:
         """Records of one dimension table (page_id, table_name, pos, rec)."""

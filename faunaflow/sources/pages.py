@@ -74,6 +74,19 @@ def one_copy_per_chain_page(pages: DataFrame, keep: str = "last") -> DataFrame:
     return pages.join(kept, "page_id", "left_semi")
 
 
+def spread_for_parsing(pages: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Hash-distribute pages on page_id when the scan gives fewer tasks than the cluster has cores.
+
+    Decoding JSON is the costly part of every load and runs where the pages
+    are.  A large input already arrives in many splits and is left as it is;
+    a few large row groups would otherwise leave most cores idle.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
+
+
 def page_range(pages: DataFrame, snapshot: str, table_name: str, min_page: int = 1, max_page: int | None = None) -> DataFrame:
     """Landed pages of one table whose page number lies in [min_page, max_page).
 
