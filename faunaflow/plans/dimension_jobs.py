@@ -244,7 +244,7 @@ def _cast_value(v: Column, t: str) -> Column:
     if t == "string":
         return v
     if t == "timestamp":
-        return F.try_to_timestamp(v)
+        return F.when(v.rlike(vt.ISO_WITH_OFFSET), F.try_to_timestamp(v))
     return F.when(v != "", v.try_cast(t))
 
 

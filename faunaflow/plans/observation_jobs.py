@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faunaflow import spec
 from faunaflow.functions import geo
-from faunaflow.functions.jsontext import as_array_of_maps, as_map, member
+from faunaflow.functions.jsontext import as_array_of_maps, as_map, dedup_keys, member
 from faunaflow.functions.text import sanitize
 from faunaflow.functions.timeparts import instant, local_date, local_year
 from faunaflow.operators import flatten
@@ -150,7 +150,7 @@ def text_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o")["@id"].alias("id_observer"),
         F.col("o")["comment"].alias("comment"),
         F.col("o")["hidden_comment"].alias("hidden_comment"),
-        as_map(as_map(F.col("o")["extended_info"])["mortality"])["comment"].alias("mortality_comment"),
+        dedup_keys(as_map(as_map(F.col("o")["extended_info"])["mortality"]))["comment"].alias("mortality_comment"),
     )
     texts = ["comment", "hidden_comment", "mortality_comment"]
     keep = F.lit(False)

@@ -1,11 +1,12 @@
 """The Spark jobs against the plain-Python model on the smallest tables and on the odd copy."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 import brute
-from faunaflow.plans import audit_jobs, dimension_jobs, observation_jobs
+from faunaflow.plans import audit_jobs, dimension_jobs, observation_jobs, version_jobs
 
 DIRS = ["small_dir", "odd_dir"]
 
@@ -173,3 +174,153 @@ def test_primary_keys(spark, case):
         (t, k, n, "null" if k is None else "duplicate") for (t, k), n in keys.items() if k is None or n > 1
     )
     assert _rows(audit_jobs.primary_key_check(spark, d), ["table_name", "key", "n", "reason"]) == want
+
+
+LEVEL_OF = {"mortality": "mortality", "colony": "colony", "colony_extended": "colony_extended"}
+
+
+def _occurrences(doc):
+    """(level, member) once per object holding it, for one decoded observation page."""
+    out = Counter()
+
+    def keys(level, obj):
+        if isinstance(obj, dict):
+            for k in obj:
+                out[(level, k)] += 1
+
+    keys("page", doc)
+    data = doc.get("data")
+    keys("data", data)
+    if not isinstance(data, dict):
+        return out
+    sights = list(data.get("sightings") or [])
+    for f in data.get("forms") or []:
+        keys("form", f)
+        sights += f.get("sightings") or []
+    for s in sights:
+        keys("sighting", s)
+        for o in s.get("observers") or []:
+            keys("observer", o)
+            for dtl in o.get("details") or []:
+                keys("detail", dtl)
+            ext = o.get("extended_info")
+            keys("extended_info", ext)
+            if isinstance(ext, dict):
+                for block, level in LEVEL_OF.items():
+                    keys(level, ext.get(block))
+    return out
+
+
+def test_drift_audit(spark, case):
+    import pyarrow.parquet as pq
+
+    d, pages, snap, _ = case
+    known = {(r["level"], r["key_name"]) for r in pq.read_table(f"{d}/known_keys.parquet").to_pylist()}
+    total = Counter()
+    for p in brute.one_copy(pages, snap, {"observations"}):
+        doc = brute.decode(p["body"])
+        if isinstance(doc, dict):
+            total.update(_occurrences(doc))
+    want = Counter((lvl, k, n) for (lvl, k), n in total.items() if (lvl, k) not in known)
+    assert _rows(audit_jobs.drift_audit(spark, d), ["level", "key_name", "n"]) == want
+
+
+def test_type_profile(spark, case):
+    import re
+
+    d, pages, snap, _ = case
+    want = Counter()
+    for p in brute.one_copy(pages, snap):
+        if p["table_name"] == "observations":
+            continue
+        for _, _, r in brute.dimension_records([p], p["table_name"]):
+            for k, v in r.items():
+                if v is None or isinstance(v, (dict, list)):
+                    continue
+                v = brute._text(v)
+                if k.startswith("extended"):
+                    c = "string"
+                elif re.fullmatch(r"-?[0-9]+", v):
+                    c = "int" if -(2**31) <= int(v) < 2**31 else "bigint" if -(2**63) <= int(v) < 2**63 else "string"
+                elif re.fullmatch(r"-?[0-9]+\.[0-9]+", v):
+                    c = "double"
+                elif re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:.*", v, re.S):
+                    c = "timestamp"
+                elif v == "":
+                    c = "blank"
+                else:
+                    c = "string"
+                want[(p["table_name"], k, c)] += 1
+    got = {(r.table_name, r.column_name, r.value_type): r.n for r in dimension_jobs.type_profile(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_text_sanitize(spark, case):
+    d, _, _, sights = case
+    table = str.maketrans({"\t": " ", "\n": " ", "\r": " ", "\x00": " ", "\x0b": " ", '"': "'"})
+
+    def clean(v):
+        return v.translate(table) if isinstance(v, str) else None
+
+    want = Counter()
+    for *_, s, _f in sights:
+        for o in s.get("observers") or []:
+            mort = ((o.get("extended_info") or {}).get("mortality") or {}).get("comment")
+            texts = (clean(o.get("comment")), clean(o.get("hidden_comment")), clean(mort))
+            if any(t is not None for t in texts):
+                want[(o.get("id_sighting"), o.get("@id"), *texts)] += 1
+    cols = ["id_sighting", "id_observer", "comment", "hidden_comment", "mortality_comment"]
+    assert _rows(observation_jobs.text_sanitize(spark, d), cols) == want
+
+
+def test_form_checklist_summary(spark, case):
+    d, pages, snap, _ = case
+
+    def secs(t):
+        import re
+
+        if isinstance(t, str) and re.fullmatch(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+            h, m, s = t.split(":")
+            return int(h) * 3600 + int(m) * 60 + int(s)
+        return None
+
+    want = Counter()
+    for p in brute.one_copy(pages, snap, {"observations"}):
+        doc = brute.decode(p["body"])
+        data = doc.get("data") if isinstance(doc, dict) else None
+        if not isinstance(data, dict):
+            continue
+        for j, f in enumerate(data.get("forms") or []):
+            inner = f.get("sightings") or []
+            species = {(s.get("species") or {}).get("@id") for s in inner} - {None}
+            a, b = secs(f.get("time_start")), secs(f.get("time_stop"))
+            minutes = None if a is None or b is None else int((b - a) / 60)
+            want[(p["page_id"], j, f.get("id_form_universal"), len(inner), len(species), minutes)] += 1
+    cols = ["page_id", "form_pos", "id_form_universal", "n_sightings", "n_species", "minutes"]
+    assert _rows(observation_jobs.form_checklist_summary(spark, d), cols) == want
+
+
+def test_sighting_latest_version(spark, case):
+    d, _, _, sights = case
+    best = {}
+    copies = Counter()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        sid = brute.as_int(m.get("id_sighting"), 64)
+        if sid is None:
+            continue
+        copies[sid] += 1
+        upd = brute.iso_instant(m.get("update_date"))
+        ins = brute.iso_instant(m.get("insert_date"))
+        low = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+        rank = (upd or low, ins or low, p["page_id"], not in_form, -(fp or 0), -pos)
+        if sid not in best or rank > best[sid][0]:
+            best[sid] = (rank, p["page_id"], brute.as_int(m.get("count")), upd)
+    want = Counter(
+        (sid, b[1], b[2], None if b[3] is None else b[3].timestamp(), copies[sid]) for sid, b in best.items()
+    )
+    got = Counter(
+        (r.id_sighting, r.page_id, r["count"], None if r.update_date is None else r.update_date.replace(tzinfo=dt.timezone.utc).timestamp(), r.n_copies)
+        for r in version_jobs.sighting_latest_version(spark, d).collect()
+    )
+    assert got == want
