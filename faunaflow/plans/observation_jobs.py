@@ -102,6 +102,16 @@ def colony_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.where(present).select(*POS, *[_m(c).alias(c) for c in cols])
 
 
+def mortality_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 mortality members as prefixed text columns, for sightings that have any (merged per leaf)."""
+    s = Warehouse(spark, data_dir).sightings()
+    cols = ["extended_info_mortality_" + k for k in spec.MORTALITY_KEYS]
+    present = F.lit(False)
+    for c in cols:
+        present = present | F.map_contains_key(F.col("m"), c)
+    return s.where(present).select(*POS, *[_m(c).alias(c) for c in cols])
+
+
 def details_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rendered details of sightings whose merged record has a details member."""
     s = Warehouse(spark, data_dir).sightings()

@@ -324,3 +324,19 @@ def test_sighting_latest_version(spark, case):
         for r in version_jobs.sighting_latest_version(spark, d).collect()
     )
     assert got == want
+
+
+@pytest.mark.parametrize("block", ["mortality", "colony"])
+def test_block_flatten(spark, case, block):
+    from faunaflow import spec
+
+    d, _, _, sights = case
+    keys = spec.MORTALITY_KEYS if block == "mortality" else spec.COLONY_KEYS
+    cols = [f"extended_info_{block}_{k}" for k in keys]
+    want = Counter()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        if any(c in m for c in cols):
+            want[(p["page_id"], in_form, fp, pos, *[m.get(c) for c in cols])] += 1
+    job = observation_jobs.mortality_flatten if block == "mortality" else observation_jobs.colony_flatten
+    assert _rows(job(spark, d), ["page_id", "in_form", "form_pos", "pos", *cols]) == want
