@@ -18,6 +18,8 @@ import pyarrow.parquet as pq
 NEEDLE = '"comment": ,'
 FIX = '"comment": "!!!Commentaire supprimé car caractère incorrect",'
 PARIS = ZoneInfo("Europe/Paris")
+# comment cleaning: control characters to spaces, double quotes to apostrophes
+CLEAN = str.maketrans({"\t": " ", "\n": " ", "\r": " ", "\x00": " ", "\x0b": " ", '"': "'"})
 
 
 def load_pages(data_dir):
@@ -83,7 +85,10 @@ def merged(sighting):
                 for block, leaves in (v or {}).items():
                     if block in ("mortality", "colony") and isinstance(leaves, dict):
                         for lk, lv in leaves.items():
-                            rec[f"extended_info_{block}_{lk}"] = _text(lv)
+                            text = _text(lv)
+                            if block == "mortality" and lk == "comment" and text is not None:
+                                text = text.translate(CLEAN)
+                            rec[f"extended_info_{block}_{lk}"] = text
                 continue
             if k in ("insert_date", "update_date", "export_date", "timing"):
                 rec[k] = v.get("@ISO8601") if isinstance(v, dict) else None
@@ -93,6 +98,8 @@ def merged(sighting):
                 rec[k] = details_text(v)
             elif k == "behaviours":
                 rec[k] = "".join((b.get("#text") or "") + " ; " for b in v) if isinstance(v, list) else None
+            elif k in ("comment", "hidden_comment") and isinstance(v, str):
+                rec[k] = v.translate(CLEAN)
             else:
                 rec[k] = _text(v)
     return rec
