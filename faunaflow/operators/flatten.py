@@ -103,8 +103,32 @@ def form_header(form: Column, name: str, respect_order: bool = True) -> Column:
     return F.when((at > 0) & (at < F.array_position(keys, "sightings")), form[name])
 
 
-def observer_record(o: Column) -> Column:
-    """Flatten one observer into a map of output column -> text.
+def observer_parts(observers: Column) -> Column:
+    """Each observer with its nested blocks parsed once: struct(o, ext, mort, col).
+
+    Inside higher-order functions Spark does not share repeated
+    sub-expressions, so every parse is done in its own transform and later
+    steps only read struct fields.
+    """
+    deduped = F.transform(observers, lambda o: dedup_keys(o))
+    with_ext = F.transform(deduped, lambda o: F.struct(o.alias("o"), as_map(o["extended_info"]).alias("ext")))
+    raw = F.transform(
+        with_ext,
+        lambda x: F.struct(
+            x["o"].alias("o"),
+            x["ext"].alias("ext"),
+            as_map(x["ext"]["mortality"]).alias("mort"),
+            as_map(x["ext"]["colony"]).alias("col"),
+        ),
+    )
+    return F.transform(
+        raw,
+        lambda x: F.struct(x["o"].alias("o"), x["ext"].alias("ext"), dedup_keys(x["mort"]).alias("mort"), x["col"].alias("col")),
+    )
+
+
+def observer_record(x: Column) -> Column:
+    """Flatten one observer (a struct from ``observer_parts``) into a map of output column -> text.
 
     Scalars keep their member name; stamps become their '@ISO8601' text, the
     atlas code its '#text'; details and behaviours are rendered; comments are
@@ -113,6 +137,7 @@ def observer_record(o: Column) -> Column:
     absent from the observer is absent from the map, so a fold can tell absent
     (keep the earlier value) from explicit null (overwrite).
     """
+    o, ext = x["o"], x["ext"]
     stamps = list(spec.OBSERVER_STAMPS)
 
     def value(k: Column, v: Column) -> Column:
@@ -126,27 +151,23 @@ def observer_record(o: Column) -> Column:
         )
 
     top = F.map_filter(F.transform_values(o, value), lambda k, v: k != "extended_info")
-    ext = as_map(o["extended_info"])
     mortality = F.transform_values(
-        F.transform_keys(dedup_keys(as_map(ext["mortality"])), lambda k, v: F.concat(F.lit("extended_info_mortality_"), k)),
+        F.transform_keys(x["mort"], lambda k, v: F.concat(F.lit("extended_info_mortality_"), k)),
         lambda k, v: F.when(k == "extended_info_mortality_comment", sanitize(v)).otherwise(v),
     )
-    colony = F.transform_keys(as_map(ext["colony"]), lambda k, v: F.concat(F.lit("extended_info_colony_"), k))
-    has_ext = F.map_contains_key(ext, "colony_extended")
-    extras = F.map_filter(
-        F.create_map(
+    colony = F.transform_keys(x["col"], lambda k, v: F.concat(F.lit("extended_info_colony_"), k))
+    has_ext = F.coalesce(F.map_contains_key(ext, "colony_extended"), F.lit(False))
+    has_gyp = F.coalesce(F.map_contains_key(ext, "gypaetus_barbatus"), F.lit(False))
+    has_form = F.coalesce(F.map_contains_key(o, "id_form"), F.lit(False))
+    extras = [
+        F.when(has_ext, F.create_map(
             F.lit("extended_info_colony_extended_list"), render.colony_extended_list(ext),
             F.lit("extended_info_colony_extended_plain"), render.colony_extended_plain(ext),
-            F.lit("extended_info_gypaetus_barbatus_data"), ext["gypaetus_barbatus"],
-            F.lit("id_form_observer"), o["@id"],
-        ),
-        lambda k, v: (
-            (k.startswith("extended_info_colony_extended") & F.coalesce(has_ext, F.lit(False)))
-            | ((k == "extended_info_gypaetus_barbatus_data") & F.coalesce(F.map_contains_key(ext, "gypaetus_barbatus"), F.lit(False)))
-            | ((k == "id_form_observer") & F.coalesce(F.map_contains_key(o, "id_form"), F.lit(False)))
-        ),
-    )
-    parts = [top, mortality, colony, extras]
+        )),
+        F.when(has_gyp, F.create_map(F.lit("extended_info_gypaetus_barbatus_data"), ext["gypaetus_barbatus"])),
+        F.when(has_form, F.create_map(F.lit("id_form_observer"), o["@id"])),
+    ]
+    parts = [top, mortality, colony, *extras]
     return F.map_concat(*[F.coalesce(p, _empty_map()) for p in parts])
 
 
@@ -158,7 +179,7 @@ def merge_observers(observers: Column) -> Column:
     NULL when the sighting has no observers array.
     """
     return F.aggregate(
-        F.transform(observers, lambda o: observer_record(dedup_keys(o))),
+        F.transform(observer_parts(observers), observer_record),
         _empty_map(),
         lambda acc, m: F.map_concat(F.map_filter(acc, lambda k, v: ~F.map_contains_key(m, k)), m),
     )
