@@ -171,6 +171,25 @@ def observer_record(x: Column) -> Column:
     return F.map_concat(*[F.coalesce(p, _empty_map()) for p in parts])
 
 
+_BUILT: dict = {}
+
+
+def _built(name: str, build) -> Column:
+    """Build a large column expression once per Spark context and reuse it.
+
+    The observer fold is a deep tree of higher-order functions; assembling it
+    from Python costs hundreds of gateway calls, so queries share one copy.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    cached = _BUILT.get(name)
+    if cached is None or cached[0] is not sc:
+        cached = (sc, build())
+        _BUILT[name] = cached
+    return cached[1]
+
+
 def merge_observers(observers: Column) -> Column:
     """Fold the observers into one record: the last observer holding a member wins.
 
@@ -214,7 +233,7 @@ def sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",), keep_observ
     out = staged.select(
         "*",
         F.coalesce(F.size("observers"), F.lit(0)).alias("n_observers"),
-        merge_observers(F.col("observers")).alias("m"),
+        _built("merged_observers", lambda: merge_observers(F.col("observers"))).alias("m"),
     )
     return out if keep_observers else out.drop("observers")
 
