@@ -366,3 +366,66 @@ SELECT page_id,
   json_valid(replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",')) AS valid_after
 FROM api_pages
 """
+
+# Pages of the latest download, one copy per chain page (the restarted run's copy), comment repaired.
+_LATEST_PAGES_SQL = """
+latest AS (
+  SELECT page_id, table_name, key_id, page_no, fetched_at,
+         replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages
+  WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages)
+  QUALIFY row_number() OVER (PARTITION BY table_name, key_id, page_no ORDER BY fetched_at DESC, page_id DESC) = 1)
+"""
+
+ACTIVE_TAXO_GROUPS_SQL = """
+WITH p AS (
+  SELECT replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages) AND table_name = 'taxo_groups'),
+r AS (SELECT unnest(json_extract(b, '$.data[*]')) AS rec FROM p WHERE json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+v AS (SELECT json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.access_mode') AS mode FROM r)
+SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id FROM v
+WHERE (mode IS NULL OR mode <> 'none') AND regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+"""
+
+ADMIN_UNIT_KEYS_SQL = """
+WITH p AS (
+  SELECT replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages) AND table_name = 'local_admin_units'),
+r AS (SELECT unnest(json_extract(b, '$.data[*]')) AS rec FROM p WHERE json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+v AS (SELECT json_extract_string(rec, '$.id') AS id FROM r)
+SELECT DISTINCT TRY_CAST(id AS BIGINT) AS id FROM v
+WHERE regexp_full_match(id, '-?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+"""
+
+BLANK_CODE_DEFAULT_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+r AS (SELECT unnest(json_extract(b, '$.data[*]')) AS rec FROM latest
+      WHERE table_name = 'local_admin_units' AND json_valid(b) AND json_type(b, '$.data') = 'ARRAY')
+SELECT json_extract_string(rec, '$.id') AS record_id,
+  CASE WHEN json_exists(rec, '$.insee') THEN COALESCE(NULLIF(json_extract_string(rec, '$.insee'), ''), '0') END AS insee,
+  CASE WHEN json_exists(rec, '$.county') THEN COALESCE(NULLIF(json_extract_string(rec, '$.county'), ''), '0') END AS county
+FROM r
+"""
+
+DUPLICATE_PURGE_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+r AS (SELECT table_name, unnest(json_extract(b, '$.data[*]')) AS rec FROM latest
+      WHERE table_name IN ('places', 'species') AND json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+k AS (SELECT table_name, json_extract_string(rec, '$.id') AS id,
+             CASE table_name WHEN 'species' THEN json_extract_string(rec, '$.french_name')
+                             ELSE json_extract_string(rec, '$.name') END AS name FROM r)
+SELECT table_name, id, name FROM k
+QUALIFY id IS NULL OR COUNT(*) OVER (PARTITION BY table_name, id) = 1
+"""
+
+ENVELOPE_ROWS_SQL = """
+WITH p AS (
+  SELECT page_id, table_name,
+         replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages WHERE table_name <> 'observations'),
+l AS (SELECT page_id, table_name, json_extract(b, '$.data[*]') AS l FROM p
+      WHERE json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+e AS (SELECT page_id, table_name, unnest(l) AS rec, generate_subscripts(l, 1) - 1 AS pos FROM l)
+SELECT page_id, CAST(pos AS INTEGER) AS pos, table_name,
+  CASE WHEN json_type(rec) = 'OBJECT' THEN json_extract_string(rec, '$.id') END AS record_id,
+  CASE WHEN json_type(rec) = 'OBJECT' THEN CAST(len(json_keys(rec)) AS INTEGER) END AS n_members
+FROM e
+"""

@@ -490,3 +490,22 @@ def species_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_sightings"),
         F.sum(F.col("count").cast("bigint")).alias("n_individuals"),
     )
+
+
+# Plain SQL over api_pages stating what sightings_unnest returns.
+SIGHTINGS_UNNEST_SQL = """
+WITH latest AS (
+  SELECT page_id, replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages
+  WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages) AND table_name = 'observations'
+  QUALIFY row_number() OVER (PARTITION BY key_id, page_no ORDER BY fetched_at DESC, page_id DESC) = 1),
+p AS (SELECT page_id, json_extract(b, '$.data.sightings[*]') AS l FROM latest
+      WHERE json_valid(b) AND json_type(b, '$.data') = 'OBJECT'),
+s AS (SELECT page_id, unnest(l) AS s, generate_subscripts(l, 1) - 1 AS pos FROM p)
+SELECT page_id, CAST(pos AS INTEGER) AS pos,
+  json_extract_string(s, '$.date."@ISO8601"') AS date_text,
+  json_extract_string(s, '$.species."@id"') AS id_species,
+  json_extract_string(s, '$.place."@id"') AS id_place,
+  CAST(COALESCE(json_array_length(s, '$.observers'), 0) AS INTEGER) AS n_observers
+FROM s
+"""
