@@ -302,6 +302,52 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("table_name", "record_id", "column_name", "value")
 
 
+def typed_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nine dimension tables of the latest download with their inferred types, and profile them.
+
+    Records are those of the dimension load (repaired pages, blank codes
+    defaulted, repeated place and species ids purged).  Types come from a
+    profile of every value with the user's overrides (``infer_schema``); a
+    value that does not fit its type is stored as NULL, and
+    ``schema_apply_rejects`` lists those.  The result is read back from the
+    written tables: one row per (table_name, column_name) with its spark_type,
+    the table's n_rows and the column's n_non_null.
+    """
+    w = Warehouse(spark, data_dir)
+    recs = load_dimensions(w)
+    values = recs.select("table_name", F.col("rec")["id"].alias("record_id"), F.explode("rec").alias("column_name", "value"))
+    schema = infer_schema(values, w.table("type_overrides"))
+    # one row per column: small, and needed to build each table's projection
+    types: dict[str, list[tuple[str, str]]] = {}
+    for r in schema.orderBy("table_name", "column_name").collect():
+        types.setdefault(r["table_name"], []).append((r["column_name"], r["spark_type"]))
+    root = new_output_dir(spark, "typed_dimensions")
+    reports = []
+    for table, cols in types.items():
+        typed = recs.where(F.col("table_name") == table).select(
+            *[_cast_value(F.col("rec")[c], t).alias(c) for c, t in cols]
+        )
+        stored = spark.read.parquet(tables.overwrite(typed, f"{root}/{table}"))
+        counts = stored.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(stored[f"`{c}`"]).alias(f"_{i}") for i, (c, _) in enumerate(cols)])
+        per_column = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("spark_type"), F.col(f"_{i}").alias("n_non_null"))
+                for i, (c, t) in enumerate(cols)
+            ]
+        )
+        reports.append(
+            counts.select(F.lit(table).alias("table_name"), F.inline(per_column), "n_rows").select(
+                "table_name", "column_name", "spark_type", "n_rows", "n_non_null"
+            )
+        )
+    if not reports:
+        return spark.createDataFrame([], "table_name string, column_name string, spark_type string, n_rows bigint, n_non_null bigint")
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def _columns_of(recs: DataFrame) -> list[str]:
     # distinct member names: as many as the table has columns
     return sorted(r[0] for r in recs.select(F.explode(F.map_keys("rec"))).distinct().collect())

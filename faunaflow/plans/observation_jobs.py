@@ -509,3 +509,61 @@ SELECT page_id, CAST(pos AS INTEGER) AS pos,
   CAST(COALESCE(json_array_length(s, '$.observers'), 0) AS INTEGER) AS n_observers
 FROM s
 """
+
+
+def cell_year_activity(spark: SparkSession, data_dir: str, cell_m: float = 10_000.0) -> DataFrame:
+    """Sightings, species and observers per square Lambert-93 cell and year, for distribution maps.
+
+    A cell is named by its south-west corner (cell_x, cell_y) in metres; the
+    default side is 10 km, the grid of national atlases.  Every row of the
+    loaded observations table is counted once: sightings without a usable
+    point fall in the NULL cell of their year.  Distinct counts are planned by
+    Spark as an aggregation on (cell, year, value) first, so a crowded cell is
+    spread over its species and observers before the final count.
+    """
+    o = Warehouse(spark, data_dir).observations(positions=False)
+    side = F.lit(float(cell_m))
+
+    def corner(c: str) -> Column:
+        return (F.floor(F.col(c) / side) * side).cast("bigint")
+
+    cells = o.select(
+        corner("coord_lon_l93").alias("cell_x"),
+        corner("coord_lat_l93").alias("cell_y"),
+        "date_year",
+        "id_species",
+        "id_observer",
+    )
+    return cells.groupBy("cell_x", "cell_y", "date_year").agg(
+        F.count(F.lit(1)).alias("n_sightings"),
+        F.countDistinct("id_species").alias("n_species"),
+        F.countDistinct("id_observer").alias("n_observers"),
+    )
+
+
+def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings whose stored values change when the historical flattening quirks are corrected.
+
+    One row per (sighting, column) that differs between the default
+    flattening and ``compat=False``: form headers placed after the sightings
+    member, ``id_form`` (the observer's id versus the form id) and the
+    nest-counter text.  Both variants are built in the same pass over the
+    pages, so the comparison needs no join.  Values are compared and shown
+    as text; NULL equals NULL.
+    """
+    s = Warehouse(spark, data_dir).sightings()
+    m = F.col("m")
+    pairs = [(h, F.col(h), F.col(h + "_any")) for h in spec.FORM_HEADER]
+    pairs += [
+        ("id_form", m["id_form_observer"].try_cast("bigint"), m["id_form"].try_cast("bigint")),
+        ("extended_info_colony_extended_list", m["extended_info_colony_extended_list"], m["extended_info_colony_extended_plain"]),
+    ]
+    both = F.array(
+        *[
+            F.struct(F.lit(name).alias("column_name"), a.cast("string").alias("compat_value"), b.cast("string").alias("corrected_value"))
+            for name, a, b in pairs
+        ]
+    )
+    differing = F.filter(both, lambda x: ~x["compat_value"].eqNullSafe(x["corrected_value"]))
+    rows = s.select(*POS, _m("id_sighting").try_cast("bigint").alias("id_sighting"), F.explode(differing).alias("d"))
+    return rows.select(*POS, "id_sighting", "d.column_name", "d.compat_value", "d.corrected_value")

@@ -1,6 +1,7 @@
 """The Spark jobs against the plain-Python model on the smallest tables and on the odd copy."""
 
 import datetime as dt
+import math
 from collections import Counter
 
 import pytest
@@ -340,3 +341,67 @@ def test_block_flatten(spark, case, block):
             want[(p["page_id"], in_form, fp, pos, *[m.get(c) for c in cols])] += 1
     job = observation_jobs.mortality_flatten if block == "mortality" else observation_jobs.colony_flatten
     assert _rows(job(spark, d), ["page_id", "in_form", "form_pos", "pos", *cols]) == want
+
+
+def test_cell_year_activity(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        try:
+            x, y = brute.lambert93(float(m["coord_lon"]), float(m["coord_lat"]))
+            cell = (int(math.floor(x / 10_000.0) * 10_000), int(math.floor(y / 10_000.0) * 10_000))
+        except (KeyError, TypeError, ValueError):
+            cell = (None, None)
+        key = (*cell, brute.paris_year((s.get("date") or {}).get("@ISO8601")))
+        g = groups.setdefault(key, [0, set(), set()])
+        g[0] += 1
+        sp = brute.as_int((s.get("species") or {}).get("@id"), 64)
+        ob = brute.as_int(m.get("@id"), 64)
+        if sp is not None:
+            g[1].add(sp)
+        if ob is not None:
+            g[2].add(ob)
+    want = Counter((*k, n, len(sp), len(ob)) for k, (n, sp, ob) in groups.items())
+    cols = ["cell_x", "cell_y", "date_year", "n_sightings", "n_species", "n_observers"]
+    assert _rows(observation_jobs.cell_year_activity(spark, d), cols) == want
+
+
+def test_compat_differences_match_both_flattenings(spark, case):
+    from faunaflow.plans.inputs import Warehouse
+
+    d = case[0]
+    w = Warehouse(spark, d)
+    key = ["page_id", "in_form", "form_pos", "pos"]
+    old = {tuple(r[c] for c in key): r.asDict() for r in w.observations(compat=True).collect()}
+    new = {tuple(r[c] for c in key): r.asDict() for r in w.observations(compat=False).collect()}
+    assert old.keys() == new.keys()
+    want = Counter()
+    for k, a in old.items():
+        b = new[k]
+        for c in a:
+            if a[c] != b[c]:
+                shown = [None if v is None else str(v) for v in (a[c], b[c])]
+                want[(*k, a["id_sighting"], c, *shown)] += 1
+    got = _rows(
+        observation_jobs.compat_differences(spark, d),
+        [*key, "id_sighting", "column_name", "compat_value", "corrected_value"],
+    )
+    assert got == want
+
+
+def test_typed_dimension_tables(spark, case):
+    d, pages, snap, _ = case
+    latest = brute.one_copy(pages, snap)
+    out = dimension_jobs.typed_dimension_tables(spark, d).collect()
+    assert len({(r.table_name, r.column_name) for r in out}) == len(out)
+    for r in out:
+        recs = brute.dimension_records(latest, r.table_name)
+        if r.table_name in ("places", "species"):
+            recs = brute.purged(recs)
+        assert r.n_rows == len(recs)
+        present = sum(1 for _, _, rec in recs if rec.get(r.column_name) is not None)
+        if r.spark_type == "string":
+            assert r.n_non_null == present
+        else:
+            assert r.n_non_null <= present
