@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CHAIN = ("snapshot", "table_name", "key_id", "page_no")
@@ -58,20 +58,44 @@ def select_pages(
     return out
 
 
-def one_copy_per_chain_page(pages: DataFrame, keep: str = "last") -> DataFrame:
-    """Keep one landed copy of each chain page.
+# Largest number of page ids shipped to every task as a broadcast anti-join side
+# (about 30 MB of hashed longs); beyond it the anti-join is shuffled.
+BROADCAST_IDS_CONF = "faunaflow.broadcast.maxIds"
+DEFAULT_BROADCAST_IDS = 1_000_000
+
+
+def extra_copies(pages: DataFrame, keep: str = "last") -> DataFrame:
+    """page_id of every landed copy of a chain page other than the one to keep.
 
     ``keep='last'``: greatest fetched_at, then greatest page_id (the copy of a
     restarted run).  ``keep='first'``: smallest fetched_at, then smallest page_id.
+    Ranked on the narrow page metadata only; a chain page has as many rows as
+    it has copies, so no group is large.
+    """
+    desc = keep == "last"
+    order = [F.col(c).desc() if desc else F.col(c).asc() for c in ("fetched_at", "page_id")]
+    rank = F.row_number().over(Window.partitionBy(*CHAIN).orderBy(*order))
+    meta = pages.select("page_id", *CHAIN, "fetched_at")
+    return meta.select("page_id", rank.alias("_copy")).where(F.col("_copy") > 1).select("page_id")
 
-    The choice is made on the narrow page metadata (no body), with partial
-    aggregation, then applied with a semi-join on page_id; adaptive execution
-    broadcasts the id list when it is small and shuffles it otherwise.
+
+def one_copy_per_chain_page(pages: DataFrame, keep: str = "last") -> DataFrame:
+    """Keep one landed copy of each chain page (see ``extra_copies`` for which).
+
+    Only restarted downloads land a chain page twice, so the copies to drop
+    are few.  They are counted first; when their number is within
+    ``faunaflow.broadcast.maxIds`` they are broadcast and the page bodies are
+    filtered where they are scanned, without a shuffle.  A larger list is
+    removed with a shuffled anti-join.
     """
-    order = F.struct("fetched_at", "page_id")
-    pick = F.max_by if keep == "last" else F.min_by
-    kept = pages.groupBy(*CHAIN).agg(pick(F.col("page_id"), order).alias("page_id")).select("page_id")
-    return pages.join(kept, "page_id", "left_semi")
+    extra = extra_copies(pages, keep)
+    n = extra.count()
+    if n == 0:
+        return pages
+    spark = pages.sparkSession
+    limit = int(spark.conf.get(BROADCAST_IDS_CONF, str(DEFAULT_BROADCAST_IDS)))
+    side = F.broadcast(extra) if n <= limit else extra
+    return pages.join(side, "page_id", "left_anti")
 
 
 def spread_for_parsing(pages: DataFrame, scanned: DataFrame) -> DataFrame:

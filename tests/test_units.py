@@ -123,3 +123,25 @@ def test_fetch_chain_fails_after_six_errors():
 def test_fetch_chain_page_cap():
     rows = list(api.fetch_chain(FlakyTransport(0, ['{"data":[]}'] * 5), "species", 3, page_cap=2, retry_wait_s=0))
     assert [r[3] for r in rows] == ["species_3_1.json", "species_3_2.json"]
+
+
+@pytest.mark.parametrize("max_ids", ["1000", "0"])
+@pytest.mark.parametrize("keep", ["last", "first"])
+def test_one_copy_per_chain_page(spark, keep, max_ids):
+    from faunaflow.sources import pages as P
+
+    t0 = dt.datetime(2027, 1, 4, 8, 0)
+    later = t0 + dt.timedelta(hours=1)
+    rows = [
+        (1, "2027-01-04", "species", 7, 1, t0), (2, "2027-01-04", "species", 7, 1, later),
+        (3, "2027-01-04", "grids", None, 1, t0), (4, "2027-01-04", "grids", None, 1, t0),
+        (5, "2027-01-04", "grids", None, 2, t0), (6, "2027-01-04", "species", 8, 1, t0),
+        (7, "2027-01-04", "species", 7, 2, later), (8, "2027-01-04", "species", 7, 2, t0),
+    ]
+    df = spark.createDataFrame(rows, "page_id bigint, snapshot string, table_name string, key_id bigint, page_no bigint, fetched_at timestamp")
+    spark.conf.set(P.BROADCAST_IDS_CONF, max_ids)
+    try:
+        got = sorted(r.page_id for r in P.one_copy_per_chain_page(df, keep).collect())
+    finally:
+        spark.conf.unset(P.BROADCAST_IDS_CONF)
+    assert got == ([2, 4, 5, 6, 7] if keep == "last" else [1, 3, 5, 6, 8])
