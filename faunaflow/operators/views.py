@@ -4,10 +4,10 @@ The views never filter or blur hidden sightings; they expose what is loaded.
 A place whose municipality or county is missing drops out of v_places (inner
 joins), so its sightings keep NULL place columns in the observation views.
 
-Join strategy is left to Spark: adaptive execution broadcasts the species and
-places sides when their runtime size is under the broadcast threshold and
-otherwise shuffles, splitting skewed place keys (a few places hold most
-sightings) with the skew-join optimisation.
+The join strategy comes from the caller: ``Warehouse.observations_view``
+broadcasts the species and places views after counting them
+(``joins.broadcast_if_small``); unhinted, Spark shuffles and splits skewed
+place keys (a few places hold most sightings) with the skew-join optimisation.
 """
 
 from __future__ import annotations

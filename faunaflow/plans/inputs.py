@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow import spec
-from faunaflow.operators import flatten, records, views
+from faunaflow.operators import flatten, joins, records, views
 from faunaflow.sources import pages as P
 
 
@@ -106,7 +106,17 @@ class Warehouse:
         return views.v_places(self.purged("places"), self.admin_units(), self.records("territorial_units"))
 
     def observations_view(self, positions: bool = False) -> DataFrame:
-        return views.v_observations(self.observations(positions=positions), self.species_view(), self.places_view())
+        """Observations left joined to the species and places views.
+
+        Each view is broadcast when its row count is within the session's bound
+        (``joins.broadcast_if_small``), so the observations are joined where
+        they are built; a larger view is joined with a shuffle.
+        """
+        return views.v_observations(
+            self.observations(positions=positions),
+            joins.broadcast_if_small(self.species_view()),
+            joins.broadcast_if_small(self.places_view()),
+        )
 
     def simple_view(self) -> DataFrame:
         return views.v_observations_simple(self.observations_view())

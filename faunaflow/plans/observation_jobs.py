@@ -14,7 +14,7 @@ from faunaflow.functions import geo
 from faunaflow.functions.jsontext import as_array_of_maps, as_map, dedup_keys, member
 from faunaflow.functions.text import sanitize
 from faunaflow.functions.timeparts import instant, local_date, local_year
-from faunaflow.operators import flatten
+from faunaflow.operators import flatten, joins
 from faunaflow.plans.inputs import Warehouse
 
 POS = ["page_id", "in_form", "form_pos", "pos"]
@@ -348,7 +348,7 @@ def place_distance_check(spark: SparkSession, data_dir: str, max_m: float = 5000
     w = Warehouse(spark, data_dir)
     o = w.observations().select(*POS, "id_sighting", "id_place", "coord_lon_l93", "coord_lat_l93")
     o = o.where(F.col("coord_lon_l93").isNotNull() & F.col("id_place").isNotNull())
-    p = _places_l93(w).where(F.col("x").isNotNull()).withColumnRenamed("id", "id_place")
+    p = joins.broadcast_if_small(_places_l93(w).where(F.col("x").isNotNull()).withColumnRenamed("id", "id_place"))
     d = F.sqrt(F.pow(F.col("coord_lon_l93") - F.col("x"), 2) + F.pow(F.col("coord_lat_l93") - F.col("y"), 2))
     return (
         o.join(p, "id_place", "inner")
