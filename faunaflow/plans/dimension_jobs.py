@@ -280,14 +280,16 @@ def load_dimensions(w: Warehouse) -> DataFrame:
     """Latest dimension records, blank codes defaulted, places and species purged; checks keys."""
     recs = records.dimension_records(w.pages(exclude=[spec.OBSERVATIONS]))
     recs = recs.withColumn("rec", records.blank_code_default(F.col("rec")))
-    others = recs.where(~F.col("table_name").isin(list(spec.PURGED_TABLES)))
-    bad = repeated_keys(others).collect()
+    purged_tables = F.col("table_name").isin(list(spec.PURGED_TABLES))
+    purged = records.purge_repeated(recs.where(purged_tables), F.col("rec")["id"])
+    # the key check, an inference pass and several writes read these records: parse the pages once
+    # and store the records in the checkpoint folder
+    loaded = recs.where(~purged_tables).unionByName(purged).checkpoint(eager=True)
+    bad = repeated_keys(loaded.where(~purged_tables)).collect()
     if bad:
         names = ", ".join(sorted(r["table_name"] for r in bad))
         raise ValueError(f"repeated ids in dimension tables that are not purged: {names}")
-    purged = records.purge_repeated(recs.where(F.col("table_name").isin(list(spec.PURGED_TABLES))), F.col("rec")["id"])
-    # several writes and an inference pass read these records: store them once in the checkpoint folder
-    return others.unionByName(purged).checkpoint(eager=True)
+    return loaded
 
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ class Warehouse:
         self._snapshot = snapshot
         self._previous: str | None = None
         self._resolved = snapshot is not None
+        self._extra: dict[tuple[str, str], tuple[DataFrame, int]] = {}
 
     def _resolve(self) -> None:
         if not self._resolved:
@@ -65,10 +66,18 @@ class Warehouse:
 
         ``copies``: 'last' (the restarted run's copy), 'first', or 'all'.
         """
-        sel = P.select_pages(self.all_pages, snapshot or self.latest, tables, exclude)
-        kept = sel if copies == "all" else P.one_copy_per_chain_page(sel, copies)
+        snap = snapshot or self.latest
+        sel = P.select_pages(self.all_pages, snap, tables, exclude)
+        kept = sel if copies == "all" else P.drop_pages(sel, *self._extra_copies(snap, copies))
         return P.spread_for_parsing(kept, sel)
 
+    def _extra_copies(self, snapshot: str, keep: str) -> tuple[DataFrame, int]:
+        """Page ids of the copies to drop in one snapshot, and their number (counted once)."""
+        if (snapshot, keep) not in self._extra:
+            extra = P.extra_copies(P.select_pages(self.all_pages, snapshot), keep)
+            self._extra[(snapshot, keep)] = (extra, extra.count())
+        return self._extra[(snapshot, keep)]
+
     def records(self, table: str, snapshot: str | None = None, carry: Sequence[str] = ("page_id", "table_name")) -> DataFrame:
         """Records of one dimension table (page_id, table_name, pos, rec)."""
         return records.dimension_records(self.pages([table], snapshot=snapshot), carry)

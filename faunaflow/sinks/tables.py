@@ -6,7 +6,8 @@ can read the stored table back (which also cuts the lineage of long plans).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str
     return path
 
 
+def overwrite_all(frames: Mapping[str, DataFrame], paths: Mapping[str, str], max_parallel: int = 4) -> dict[str, str]:
+    """Overwrite several independent tables, submitting their Spark jobs concurrently.
+
+    Small tables finish in a few tasks each; run one after the other they would
+    leave most executors idle between jobs.  Returns name -> path; the first
+    failure is raised once all writes have ended.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
+        futures = {name: pool.submit(overwrite, df, paths[name]) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], compression: str = "zstd") -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (

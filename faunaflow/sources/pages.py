@@ -89,12 +89,15 @@ def one_copy_per_chain_page(pages: DataFrame, keep: str = "last") -> DataFrame:
     removed with a shuffled anti-join.
     """
     extra = extra_copies(pages, keep)
-    n = extra.count()
-    if n == 0:
+    return drop_pages(pages, extra, extra.count())
+
+
+def drop_pages(pages: DataFrame, page_ids: DataFrame, n_ids: int) -> DataFrame:
+    """``pages`` without the ``page_ids`` (a one-column frame of ``n_ids`` rows, counted by the caller)."""
+    if n_ids == 0:
         return pages
-    spark = pages.sparkSession
-    limit = int(spark.conf.get(BROADCAST_IDS_CONF, str(DEFAULT_BROADCAST_IDS)))
-    side = F.broadcast(extra) if n <= limit else extra
+    limit = int(pages.sparkSession.conf.get(BROADCAST_IDS_CONF, str(DEFAULT_BROADCAST_IDS)))
+    side = F.broadcast(page_ids) if n_ids <= limit else page_ids
     return pages.join(side, "page_id", "left_anti")
 
 
