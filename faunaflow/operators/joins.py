@@ -10,6 +10,7 @@ the planner, which shuffles both sides and splits skewed keys.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,15 @@ def broadcast_limit(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    The count stops early on a large side: each task reads at most
-    ``max_rows + 1`` rows of it.
+    The side is persisted while it is counted, so a small side is computed
+    once and broadcast from the cache (a lost executor's blocks are rebuilt
+    from the plan).  The count stops early on a large side: each task reads
+    at most ``max_rows + 1`` rows, and a side over the bound is unpersisted.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(limit + 1).count()
+    if n <= limit:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,7 +75,8 @@ class Warehouse:
     def _extra_copies(self, snapshot: str, keep: str) -> tuple[DataFrame, int]:
         """Page ids of the copies to drop in one snapshot, and their number (counted once)."""
         if (snapshot, keep) not in self._extra:
-            extra = P.extra_copies(P.select_pages(self.all_pages, snapshot), keep)
+            # narrow (one id column): kept in the cache for the later anti-joins
+            extra = P.extra_copies(P.select_pages(self.all_pages, snapshot), keep).persist(StorageLevel.MEMORY_AND_DISK)
             self._extra[(snapshot, keep)] = (extra, extra.count())
         return self._extra[(snapshot, keep)]
 
