@@ -477,3 +477,32 @@ SELECT page_id, CAST(pos AS INTEGER) AS pos, table_name,
   CASE WHEN json_type(rec) = 'OBJECT' THEN CAST(len(json_keys(rec)) AS INTEGER) END AS n_members
 FROM e
 """
+
+# The species view: species records after removing every repeated id, id as an integer.
+V_SPECIES_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+r AS (SELECT unnest(json_extract(b, '$.data[*]')) AS rec FROM latest
+      WHERE table_name = 'species' AND json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+k AS (SELECT json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.french_name') AS french_name,
+             json_extract_string(rec, '$.latin_name') AS latin_name FROM r)
+SELECT TRY_CAST(id AS BIGINT) AS species_id, french_name, latin_name FROM k
+QUALIFY id IS NULL OR COUNT(*) OVER (PARTITION BY id) = 1
+"""
+
+# The places view: purged places inner joined to municipalities (blank codes as '0') and counties.
+V_PLACES_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+r AS (SELECT table_name, unnest(json_extract(b, '$.data[*]')) AS rec FROM latest
+      WHERE table_name IN ('places', 'local_admin_units', 'territorial_units')
+        AND json_valid(b) AND json_type(b, '$.data') = 'ARRAY'),
+p AS (SELECT json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+             TRY_CAST(json_extract_string(rec, '$.id_commune') AS BIGINT) AS id_commune
+      FROM r WHERE table_name = 'places'
+      QUALIFY id IS NULL OR COUNT(*) OVER (PARTITION BY id) = 1),
+m AS (SELECT TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id, json_extract_string(rec, '$.name') AS municipality,
+             CASE WHEN json_exists(rec, '$.insee') THEN COALESCE(NULLIF(json_extract_string(rec, '$.insee'), ''), '0') END AS insee,
+             TRY_CAST(json_extract_string(rec, '$.id_canton') AS BIGINT) AS id_canton
+      FROM r WHERE table_name = 'local_admin_units'),
+t AS (SELECT TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id, json_extract_string(rec, '$.name') AS county
+      FROM r WHERE table_name = 'territorial_units')
+SELECT TRY_CAST(p.id AS BIGINT) AS places_id, p.name AS places_name, m.municipality, m.insee, t.county
+FROM p JOIN m ON p.id_commune = m.id JOIN t ON m.id_canton = t.id
+"""

@@ -567,3 +567,25 @@ def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     differing = F.filter(both, lambda x: ~x["compat_value"].eqNullSafe(x["corrected_value"]))
     rows = s.select(*POS, _m("id_sighting").try_cast("bigint").alias("id_sighting"), F.explode(differing).alias("d"))
     return rows.select(*POS, "id_sighting", "d.column_name", "d.compat_value", "d.corrected_value")
+
+
+# Year of each sighting's date in the Paris time zone, stand-alone and form sightings.
+DATE_YEAR_SQL = """
+WITH latest AS (
+  SELECT page_id, replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages
+  WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages) AND table_name = 'observations'
+  QUALIFY row_number() OVER (PARTITION BY key_id, page_no ORDER BY fetched_at DESC, page_id DESC) = 1),
+p AS (SELECT page_id, b FROM latest WHERE json_valid(b) AND json_type(b, '$.data') = 'OBJECT'),
+alone AS (SELECT page_id, json_extract(b, '$.data.sightings[*]') AS l FROM p),
+forms AS (SELECT page_id, json_extract(b, '$.data.forms[*]') AS fl FROM p),
+form AS (SELECT page_id, unnest(fl) AS f, generate_subscripts(fl, 1) - 1 AS fp FROM forms),
+inside AS (SELECT page_id, fp, json_extract(f, '$.sightings[*]') AS l FROM form),
+s AS (
+  SELECT page_id, false AS in_form, CAST(NULL AS INTEGER) AS form_pos, generate_subscripts(l, 1) - 1 AS pos, unnest(l) AS s FROM alone
+  UNION ALL
+  SELECT page_id, true, CAST(fp AS INTEGER), generate_subscripts(l, 1) - 1, unnest(l) FROM inside)
+SELECT page_id, in_form, form_pos, CAST(pos AS INTEGER) AS pos,
+  CAST(year(timezone('Europe/Paris', TRY_CAST(json_extract_string(s, '$.date."@ISO8601"') AS TIMESTAMPTZ))) AS INTEGER) AS date_year
+FROM s
+"""
