@@ -589,3 +589,73 @@ SELECT page_id, in_form, form_pos, CAST(pos AS INTEGER) AS pos,
   CAST(year(timezone('Europe/Paris', TRY_CAST(json_extract_string(s, '$.date."@ISO8601"') AS TIMESTAMPTZ))) AS INTEGER) AS date_year
 FROM s
 """
+
+# Latest pages, one copy per chain page, comment repaired (shared by the statements below).
+_LATEST_PAGES_SQL = """
+latest AS (
+  SELECT page_id, table_name, key_id, page_no,
+         replace(body, '"comment": ,', '"comment": "!!!Commentaire supprimé car caractère incorrect",') AS b
+  FROM api_pages
+  WHERE snapshot = (SELECT MAX(snapshot) FROM api_pages)
+  QUALIFY row_number() OVER (PARTITION BY table_name, key_id, page_no ORDER BY fetched_at DESC, page_id DESC) = 1),
+obs AS (SELECT key_id, CASE WHEN json_valid(b) AND json_type(b, '$.data') = 'OBJECT' THEN b END AS b
+        FROM latest WHERE table_name = 'observations'),
+alone AS (SELECT key_id, unnest(json_extract(b, '$.data.sightings[*]')) AS s FROM obs WHERE b IS NOT NULL),
+form AS (SELECT key_id, unnest(json_extract(b, '$.data.forms[*]')) AS f FROM obs WHERE b IS NOT NULL),
+inside AS (SELECT key_id, unnest(json_extract(f, '$.sightings[*]')) AS s FROM form),
+sighting AS (SELECT key_id, s FROM alone UNION ALL SELECT key_id, s FROM inside),
+dim0 AS (SELECT table_name, CASE WHEN json_valid(b) AND json_type(b, '$.data') = 'ARRAY' THEN b END AS b
+         FROM latest WHERE table_name <> 'observations'),
+dim AS (SELECT table_name, unnest(json_extract(b, '$.data[*]')) AS rec FROM dim0 WHERE b IS NOT NULL)
+"""
+
+# Sightings per observation chain key whose species id is missing or matches no purged species id.
+ORPHAN_SPECIES_REPORT_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+sp AS (SELECT key_id, json_extract_string(s, '$.species."@id"') AS id FROM sighting),
+known AS (SELECT json_extract_string(rec, '$.id') AS id FROM dim WHERE table_name = 'species'
+          GROUP BY 1 HAVING COUNT(*) = 1 AND json_extract_string(rec, '$.id') IS NOT NULL),
+c AS (SELECT key_id,
+             COUNT(*) FILTER (WHERE sp.id IS NULL) AS n_missing_id,
+             COUNT(*) FILTER (WHERE sp.id IS NOT NULL AND known.id IS NULL) AS n_unknown_id,
+             COUNT(*) AS n_sightings
+      FROM sp LEFT JOIN known ON sp.id = known.id GROUP BY key_id)
+SELECT key_id, n_missing_id, n_unknown_id, n_sightings FROM c WHERE n_missing_id > 0 OR n_unknown_id > 0
+"""
+
+# Purged places that fail the inner joins of the places view, with the sightings filed under them.
+ORPHAN_PLACE_REPORT_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+p AS (SELECT json_extract_string(rec, '$.id') AS id, TRY_CAST(json_extract_string(rec, '$.id_commune') AS BIGINT) AS id_commune
+      FROM dim WHERE table_name = 'places'
+      QUALIFY id IS NULL OR COUNT(*) OVER (PARTITION BY id) = 1),
+m AS (SELECT TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id,
+             TRY_CAST(json_extract_string(rec, '$.id_canton') AS BIGINT) AS canton
+      FROM dim WHERE table_name = 'local_admin_units'),
+t AS (SELECT DISTINCT TRY_CAST(json_extract_string(rec, '$.id') AS BIGINT) AS id FROM dim WHERE table_name = 'territorial_units'),
+unit AS (SELECT m.id, MAX(CASE WHEN t.id IS NULL THEN 0 ELSE 1 END) AS has_county
+         FROM m LEFT JOIN t ON m.canton = t.id WHERE m.id IS NOT NULL GROUP BY m.id),
+flag AS (SELECT TRY_CAST(p.id AS BIGINT) AS id, p.id_commune,
+                CASE WHEN unit.id IS NULL THEN 'no_municipality' WHEN unit.has_county = 0 THEN 'no_county' END AS reason
+         FROM p LEFT JOIN unit ON p.id_commune = unit.id),
+per AS (SELECT TRY_CAST(json_extract_string(s, '$.place."@id"') AS BIGINT) AS id, COUNT(*) AS n FROM sighting GROUP BY 1)
+SELECT flag.id, flag.id_commune, flag.reason, COALESCE(per.n, 0) AS n_sightings
+FROM flag LEFT JOIN per ON flag.id = per.id AND per.id IS NOT NULL
+WHERE flag.reason IS NOT NULL
+"""
+
+# Purged places projected to Lambert-93 metres with the closed-form conic.
+LAMBERT93_PLACES_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+p AS (SELECT json_extract_string(rec, '$.id') AS id,
+             TRY_CAST(json_extract_string(rec, '$.coord_lon') AS DOUBLE) AS lon,
+             TRY_CAST(json_extract_string(rec, '$.coord_lat') AS DOUBLE) AS lat
+      FROM dim WHERE table_name = 'places'
+      QUALIFY id IS NULL OR COUNT(*) OVER (PARTITION BY id) = 1),
+k AS (SELECT id, lon, lat,
+             11754255.426096005 * exp(-0.725607765053269 * (atanh(sin(radians(lat)))
+               - 0.08181919104281579 * atanh(0.08181919104281579 * sin(radians(lat))))) AS r,
+             0.725607765053269 * radians(lon - 3.0) AS theta
+      FROM p)
+SELECT TRY_CAST(id AS BIGINT) AS id,
+  CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN 700000.0 + r * sin(theta) END AS x,
+  CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN 12655612.04987599 - r * cos(theta) END AS y
+FROM k
+"""
