@@ -541,6 +541,57 @@ def cell_year_activity(spark: SparkSession, data_dir: str, cell_m: float = 10_00
     )
 
 
+def species_phenology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last day each species was seen in each year, and on how many days.
+
+    The season of a species (arrival and departure of migrants, the span of
+    breeding records) read from the loaded observations.  Days are calendar
+    days in the loader's time zone; sightings without a species or a readable
+    date have no place in a season and are left out.  Spark plans the day
+    count as an aggregation on (species, year, day) first, so a species seen
+    on every day is spread over its days before the final count.
+    """
+    w = Warehouse(spark, data_dir)
+    o = w.observations(positions=False)
+    days = o.select("id_species", "date_year", local_date(F.col("date"), w.tz).alias("day")).where(
+        F.col("id_species").isNotNull() & F.col("day").isNotNull()
+    )
+    return days.groupBy("id_species", "date_year").agg(
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.countDistinct("day").alias("n_days"),
+        F.count(F.lit(1)).alias("n_sightings"),
+    )
+
+
+def observer_new_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observer and year, the species recorded and how many of them are new to the observer.
+
+    A species is new to an observer in the first year it appears among that
+    observer's loaded sightings (so in an observer's first year every species
+    is new).  Each (observer, species) pair gathers its years with a map-side
+    combine; a set holds at most one entry per calendar year, so no group
+    grows with the data, and a busy observer is spread over their species
+    before the per-year count.
+    """
+    o = Warehouse(spark, data_dir).observations(positions=False)
+    pairs = (
+        o.select("id_observer", "id_species", "date_year")
+        .where(F.col("id_observer").isNotNull() & F.col("id_species").isNotNull() & F.col("date_year").isNotNull())
+        .groupBy("id_observer", "id_species")
+        .agg(F.collect_set("date_year").alias("years"))
+    )
+    per_year = pairs.select(
+        "id_observer",
+        F.explode("years").alias("date_year"),
+        F.array_min("years").alias("first_year"),
+    )
+    return per_year.groupBy("id_observer", "date_year").agg(
+        F.count(F.lit(1)).alias("n_species"),
+        _count_if(F.col("date_year") == F.col("first_year")).alias("n_new_species"),
+    )
+
+
 def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings whose stored values change when the historical flattening quirks are corrected.
 

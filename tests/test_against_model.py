@@ -405,3 +405,42 @@ def test_typed_dimension_tables(spark, case):
             assert r.n_non_null == present
         else:
             assert r.n_non_null <= present
+
+
+def _species_days(sights):
+    """(sighting, species id, local day) for every sighting with a species and a readable date."""
+    out = []
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        sp = brute.as_int((s.get("species") or {}).get("@id"), 64)
+        t = brute.iso_instant((s.get("date") or {}).get("@ISO8601"))
+        if sp is not None and t is not None:
+            out.append((s, sp, t.astimezone(brute.PARIS).date()))
+    return out
+
+
+def test_species_phenology(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for _s, sp, day in _species_days(sights):
+        groups.setdefault((sp, day.year), []).append(day)
+    want = Counter((sp, y, min(days), max(days), len(set(days)), len(days)) for (sp, y), days in groups.items())
+    cols = ["id_species", "date_year", "first_date", "last_date", "n_days", "n_sightings"]
+    assert _rows(observation_jobs.species_phenology(spark, d), cols) == want
+
+
+def test_observer_new_species(spark, case):
+    d, _, _, sights = case
+    years = {}
+    for s, sp, day in _species_days(sights):
+        ob = brute.as_int(brute.merged(s).get("@id"), 64)
+        if ob is not None:
+            years.setdefault((ob, sp), set()).add(day.year)
+    per_year = {}
+    for (ob, _sp), ys in years.items():
+        for y in ys:
+            g = per_year.setdefault((ob, y), [0, 0])
+            g[0] += 1
+            g[1] += y == min(ys)
+    want = Counter((ob, y, n, new) for (ob, y), (n, new) in per_year.items())
+    cols = ["id_observer", "date_year", "n_species", "n_new_species"]
+    assert _rows(observation_jobs.observer_new_species(spark, d), cols) == want
