@@ -444,3 +444,170 @@ def test_observer_new_species(spark, case):
     want = Counter((ob, y, n, new) for (ob, y), (n, new) in per_year.items())
     cols = ["id_observer", "date_year", "n_species", "n_new_species"]
     assert _rows(observation_jobs.observer_new_species(spark, d), cols) == want
+
+
+def _epoch(t):
+    return None if t is None else round(t.timestamp(), 3)
+
+
+def _species_text(s):
+    return brute._text((s.get("species") or {}).get("@id"))
+
+
+def _date(s):
+    return brute.iso_instant((s.get("date") or {}).get("@ISO8601"))
+
+
+def test_observer_year_activity(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for _p, in_form, _fp, _pos, s, f in sights:
+        ob = brute.as_int(brute.merged(s).get("@id"), 64)
+        if ob is None:
+            continue
+        t = _date(s)
+        local = None if t is None else t.astimezone(brute.PARIS)
+        g = groups.setdefault((ob, None if local is None else local.year), [0, set(), set(), set()])
+        g[0] += 1
+        if _species_text(s) is not None:
+            g[1].add(_species_text(s))
+        if local is not None:
+            g[2].add(local.date())
+        if in_form and brute._text(f.get("id_form_universal")) is not None:
+            g[3].add(brute._text(f.get("id_form_universal")))
+    want = Counter((*k, n, len(sp), len(days), len(forms)) for k, (n, sp, days, forms) in groups.items())
+    cols = ["id_observer", "date_year", "n_sightings", "n_species", "n_days", "n_forms"]
+    assert _rows(observation_jobs.observer_year_activity(spark, d), cols) == want
+
+
+def test_atlas_grid_occupancy(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        grid, sp = m.get("atlas_grid_name"), _species_text(s)
+        if grid is None or sp is None:
+            continue
+        g = groups.setdefault((grid, sp), [0, [], []])
+        g[0] += 1
+        code = brute.as_int(brute._text(m.get("atlas_code")))
+        if code is not None:
+            g[1].append(code)
+        if _date(s) is not None:
+            g[2].append(_date(s))
+    want = Counter(
+        (*k, n, max(codes) if codes else None, _epoch(max(dates)) if dates else None) for k, (n, codes, dates) in groups.items()
+    )
+    got = Counter(
+        (r.atlas_grid_name, r.id_species, r.n_sightings, r.max_atlas_code, _epoch(r.last_date))
+        for r in observation_jobs.atlas_grid_occupancy(spark, d).collect()
+    )
+    assert got == want
+
+
+def test_mortality_cause_summary(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        cause = m.get("extended_info_mortality_cause")
+        if cause is None:
+            continue
+        g = groups.setdefault((cause, brute.paris_year((s.get("date") or {}).get("@ISO8601"))), [0, set(), []])
+        g[0] += 1
+        if _species_text(s) is not None:
+            g[1].add(_species_text(s))
+        c = brute.as_int(m.get("count"))
+        if c is not None:
+            g[2].append(c)
+    want = Counter((*k, n, len(sp), sum(c) if c else None) for k, (n, sp, c) in groups.items())
+    cols = ["cause", "date_year", "n_sightings", "n_species", "n_individuals"]
+    assert _rows(observation_jobs.mortality_cause_summary(spark, d), cols) == want
+
+
+def test_late_arrival_report(spark, case):
+    d, _, _, sights = case
+    best = {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        sid = brute.as_int(m.get("id_sighting"), 64)
+        date, ins = _date(s), brute.iso_instant(m.get("insert_date"))
+        # NULL sorts below every instant, as in an ascending ordering with nulls first
+        rank = (ins is not None, ins.timestamp() if ins else 0, date is not None, date.timestamp() if date else 0)
+        if sid not in best or rank > best[sid][0]:
+            best[sid] = (rank, date, ins)
+    groups = {}
+    for _rank, date, ins in best.values():
+        if date is None or ins is None:
+            continue
+        lag = (ins - date).total_seconds() / 86400.0
+        groups.setdefault(date.astimezone(brute.PARIS).year, []).append(lag)
+    got = {r.date_year: r for r in observation_jobs.late_arrival_report(spark, d).collect()}
+    assert set(got) == set(groups)
+    for y, lags in groups.items():
+        r = got[y]
+        assert (r.n, r.n_over_30_days, r.n_over_365_days) == (len(lags), sum(x > 30 for x in lags), sum(x > 365 for x in lags))
+        assert r.max_lag_days == pytest.approx(max(lags), abs=1e-6)
+
+
+def test_approximate_reports_within_their_bounds(spark, case):
+    d, _, _, sights = case
+    observers, counts, grids = {}, {}, {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        sp = _species_text(s)
+        obs = observers.setdefault(sp, set())
+        if m.get("@id") is not None:
+            obs.add(m.get("@id"))
+        c = brute.as_int(m.get("count"))
+        if c is not None:
+            counts.setdefault(sp, []).append(c)
+        if m.get("atlas_grid_name") is not None:
+            g = grids.setdefault(m["atlas_grid_name"], [0, set()])
+            g[0] += 1
+            if sp is not None:
+                g[1].add(sp)
+
+    got = {r.id_species: r.n_observers_approx for r in observation_jobs.approx_distinct_observers_by_species(spark, d).collect()}
+    assert set(got) == set(observers)
+    for sp, obs in observers.items():
+        assert abs(got[sp] - len(obs)) <= 0.05 * len(obs) + 1
+
+    got = {r.id_species: r for r in observation_jobs.approx_count_quantiles_by_species(spark, d).collect()}
+    assert set(got) == set(counts)
+    for sp, values in counts.items():
+        values.sort()
+        n = len(values)
+        assert got[sp].n_counts == n
+        for q, v in ((0.5, got[sp].p50), (0.9, got[sp].p90)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+    got = {r.atlas_grid_name: r for r in observation_jobs.approx_species_per_grid(spark, d).collect()}
+    assert set(got) == set(grids)
+    for grid, (n, sp) in grids.items():
+        assert got[grid].n_sightings == n
+        assert abs(got[grid].n_species_approx - len(sp)) <= 0.05 * len(sp) + 1
+
+
+def test_bbox_lookup(spark, case):
+    d, _, _, sights = case
+    want, edge = Counter(), set()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        try:
+            x, y = brute.lambert93(float(m["coord_lon"]), float(m["coord_lat"]))
+        except (KeyError, TypeError, ValueError):
+            continue
+        key = (p["page_id"], in_form, fp, pos)
+        near = [abs(v - b) < 1e-3 for v, b in ((x, 600000), (x, 800000), (y, 6500000), (y, 6700000))]
+        if any(near):
+            edge.add(key)
+        elif 600000 <= x <= 800000 and 6500000 <= y <= 6700000:
+            want[(*key, brute.as_int(m.get("id_sighting"), 64))] += 1
+    got = Counter(
+        (r.page_id, r.in_form, r.form_pos, r.pos, r.id_sighting)
+        for r in observation_jobs.bbox_lookup(spark, d).collect()
+        if (r.page_id, r.in_form, r.form_pos, r.pos) not in edge
+    )
+    assert got == want
