@@ -4,6 +4,7 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
 import pytest
 
 import brute
@@ -611,3 +612,101 @@ def test_bbox_lookup(spark, case):
         if (r.page_id, r.in_form, r.form_pos, r.pos) not in edge
     )
     assert got == want
+
+
+SIMPLE = [
+    "date", "observer_name", "id_sighting", "precision", "estimation_code", "count", "altitude", "hidden",
+    "admin_hidden", "admin_hidden_type", "has_death", "atlas_code", "date_year", "species_id", "french_name",
+    "latin_name", "places_id", "places_name", "municipality", "insee",
+]
+
+
+def _view_sides(d):
+    """The species and places views, from the plain SQL that states them, keyed by id."""
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW api_pages AS SELECT * FROM read_parquet('{d}/api_pages.parquet')")
+    species, places = {}, {}
+    for sid, french, latin in con.execute(dimension_jobs.V_SPECIES_SQL).fetchall():
+        species.setdefault(sid, []).append((french, latin))
+    for pid, name, municipality, insee, _county in con.execute(dimension_jobs.V_PLACES_SQL).fetchall():
+        places.setdefault(pid, []).append((pid, name, municipality, insee))
+    return species, places
+
+
+def _simple_view(d, sights):
+    """Rows of the simple observation view (columns SIMPLE, the point left out): left joins on integer ids."""
+    species, places = _view_sides(d)
+    rows = []
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = {k: brute._text(v) for k, v in brute.merged(s).items()}
+        t = _date(s)
+        base = [
+            _epoch(t), m.get("name"), brute.as_int(m.get("id_sighting"), 64), m.get("precision"), m.get("estimation_code"),
+            brute.as_int(m.get("count")), brute.as_int(m.get("altitude")), brute.as_int(m.get("hidden")),
+            brute.as_int(m.get("admin_hidden")), m.get("admin_hidden_type"), brute.as_int(m.get("has_death")),
+            m.get("atlas_code"), None if t is None else t.astimezone(brute.PARIS).year,
+        ]
+        sid = brute.as_int(_species_text(s), 64)
+        pid = brute.as_int(brute._text((s.get("place") or {}).get("@id")), 64)
+        # a NULL id matches nothing, as in a SQL join
+        sp_side = [(sid, *names) for names in species[sid]] if sid is not None and sid in species else [(None, None, None)]
+        pl_side = places[pid] if pid is not None and pid in places else [(None, None, None, None)]
+        for sp in sp_side:
+            for place in pl_side:
+                rows.append(dict(zip(SIMPLE, [*base, *sp, *place])))
+    return rows
+
+
+def test_v_observations_simple(spark, case):
+    d, _, _, sights = case
+    df = observation_jobs.v_observations_simple(spark, d)
+    got = Counter(tuple(_epoch(r[c]) if c == "date" else r[c] for c in SIMPLE) for r in df.collect())
+    assert got == Counter(tuple(r[c] for c in SIMPLE) for r in _simple_view(d, sights))
+
+
+def _grouped(rows, keys):
+    out = {}
+    for r in rows:
+        out.setdefault(tuple(r[k] for k in keys), []).append(r)
+    return out
+
+
+def _total(values):
+    values = [v for v in values if v is not None]
+    return sum(values) if values else None
+
+
+def test_view_reports(spark, case):
+    d, _, _, sights = case
+    rows = _simple_view(d, sights)
+
+    want = Counter(
+        (*k, len(g), _total(r["count"] for r in g), len({r["observer_name"] for r in g} - {None}), g[0]["french_name"])
+        for k, g in _grouped(rows, ["species_id", "date_year"]).items()
+    )
+    cols = ["species_id", "date_year", "n_sightings", "n_individuals", "n_observers", "french_name"]
+    assert _rows(observation_jobs.species_year_summary(spark, d), cols) == want
+
+    known = [r for r in rows if r["municipality"] is not None and r["species_id"] is not None]
+    want = Counter()
+    for k, g in _grouped(known, ["insee", "municipality"]).items():
+        years = [r["date_year"] for r in g if r["date_year"] is not None]
+        want[(*k, len({r["species_id"] for r in g}), len(g), min(years, default=None), max(years, default=None))] += 1
+    cols = ["insee", "municipality", "n_species", "n_sightings", "first_year", "last_year"]
+    assert _rows(observation_jobs.commune_species_richness(spark, d), cols) == want
+
+    want = Counter()
+    for k, g in _grouped(rows, ["species_id"]).items():
+        hidden, admin = sum(r["hidden"] == 1 for r in g), sum(r["admin_hidden"] == 1 for r in g)
+        if hidden or admin:
+            want[(*k, hidden, admin, len(g))] += 1
+    assert want
+    cols = ["species_id", "n_hidden", "n_admin_hidden", "n_rows"]
+    assert _rows(observation_jobs.hidden_exposure_report(spark, d), cols) == want
+
+    want = Counter(
+        (*k, g[0]["french_name"], len(g), _total(r["count"] for r in g))
+        for k, g in _grouped(rows, ["insee", "municipality", "species_id", "date_year"]).items()
+    )
+    cols = ["insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"]
+    assert _rows(observation_jobs.species_municipality_year(spark, d), cols) == want
