@@ -710,3 +710,134 @@ def test_view_reports(spark, case):
     )
     cols = ["insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"]
     assert _rows(observation_jobs.species_municipality_year(spark, d), cols) == want
+
+
+def _as_double(v):
+    text = brute._text(v)
+    try:
+        return float(text.strip()) if text is not None and text.strip() else None
+    except ValueError:
+        return None
+
+
+def _places_l93(pages, snap):
+    """id -> (x, y) of the purged places of a snapshot; (None, None) when a coordinate is missing."""
+    out = []
+    for _p, _i, r in brute.purged(brute.dimension_records(brute.one_copy(pages, snap), "places")):
+        lon, lat = _as_double(r.get("coord_lon")), _as_double(r.get("coord_lat"))
+        point = (None, None) if lon is None or lat is None else brute.lambert93(lon, lat)
+        out.append((brute.as_int(brute._text(r.get("id")), 64), *point))
+    return out
+
+
+def _same_points(got, want):
+    def order(r):
+        return (r[0] is None, r[0] or 0, r[1] is None, r[1] or 0.0, r[2] or 0.0)
+
+    assert len(got) == len(want)
+    for a, b in zip(sorted(got, key=order), sorted(want, key=order)):
+        assert a[0] == b[0]
+        for u, v in zip(a[1:], b[1:]):
+            assert (u is None and v is None) or u == pytest.approx(v, abs=1e-3)
+
+
+def test_lambert93_places(spark, case):
+    d, pages, snap, _ = case
+    got = [(r.id, r.x, r.y) for r in observation_jobs.lambert93_places(spark, d).collect()]
+    _same_points(got, _places_l93(pages, snap))
+
+
+def test_place_distance_check(spark, case):
+    d, pages, snap, sights = case
+    places = {i: (x, y) for i, x, y in _places_l93(pages, snap) if i is not None and x is not None}
+    want, edge = Counter(), set()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        pid = brute.as_int(brute._text((s.get("place") or {}).get("@id")), 64)
+        lon, lat = _as_double(m.get("coord_lon")), _as_double(m.get("coord_lat"))
+        if pid not in places or lon is None or lat is None:
+            continue
+        x, y = brute.lambert93(lon, lat)
+        dist = math.hypot(x - places[pid][0], y - places[pid][1])
+        key = (p["page_id"], in_form, fp, pos)
+        if abs(dist - 5000.0) < 1e-3:
+            edge.add(key)
+        elif dist > 5000.0:
+            want[(*key, brute.as_int(m.get("id_sighting"), 64), pid)] += 1
+    assert want
+    got = Counter(
+        (r.page_id, r.in_form, r.form_pos, r.pos, r.id_sighting, r.id_place)
+        for r in observation_jobs.place_distance_check(spark, d).collect()
+        if (r.page_id, r.in_form, r.form_pos, r.pos) not in edge
+    )
+    assert got == want
+
+
+def test_duplicate_purge_keep_first(spark, case):
+    d, pages, snap, _ = case
+    latest = brute.one_copy(pages, snap)
+    want = Counter()
+    for table, name in (("species", "french_name"), ("places", "name")):
+        recs = brute.dimension_records(latest, table)
+        groups = {}
+        for p, i, r in recs:
+            rid = brute._text(r.get("id"))
+            if rid is None:
+                want[(table, None, brute._text(r.get(name)), 1)] += 1
+            else:
+                groups.setdefault(rid, []).append(((p["fetched_at"], p["page_id"], i), r))
+        for rid, copies in groups.items():
+            first = min(copies, key=lambda c: c[0])[1]
+            want[(table, rid, brute._text(first.get(name)), len(copies))] += 1
+    cols = ["table_name", "id", "name", "n_copies"]
+    assert _rows(dimension_jobs.duplicate_purge_keep_first(spark, d), cols) == want
+
+
+def test_entity_year_summary(spark, case):
+    d, pages, snap, sights = case
+    names = {}
+    for p, i, r in brute.dimension_records(brute.one_copy(pages, snap), "entities"):
+        rid = brute._text(r.get("id"))
+        # a repeated entity id takes the name of its first record
+        if rid is not None and (rid not in names or (p["page_id"], i) < names[rid][0]):
+            names[rid] = ((p["page_id"], i), brute._text(r.get("short_name")))
+    groups = {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        g = groups.setdefault((m.get("entity"), brute.paris_year((s.get("date") or {}).get("@ISO8601"))), [0, set()])
+        g[0] += 1
+        if m.get("@id") is not None:
+            g[1].add(m["@id"])
+    want = Counter(
+        (*k, n, len(obs), names[k[0]][1] if k[0] in names else None) for k, (n, obs) in groups.items()
+    )
+    cols = ["entity", "date_year", "n_sightings", "n_observers", "short_name"]
+    assert _rows(observation_jobs.entity_year_summary(spark, d), cols) == want
+
+
+def test_observation_timestamps(spark, case):
+    d, _, _, sights = case
+
+    def stamp(v):
+        return _epoch(brute.iso_instant(v))
+
+    want = Counter()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = brute.merged(s)
+        want[(p["page_id"], in_form, fp, pos, stamp((s.get("date") or {}).get("@ISO8601")), stamp(m.get("insert_date")),
+              stamp(m.get("update_date")), stamp(m.get("export_date")), stamp(m.get("timing")))] += 1
+    cols = ["date", "insert_date", "update_date", "export_date", "timing_date"]
+    got = Counter(
+        (r.page_id, r.in_form, r.form_pos, r.pos, *[_epoch(r[c]) for c in cols])
+        for r in observation_jobs.observation_timestamps(spark, d).collect()
+    )
+    assert got == want
+
+
+def test_observations_union(spark, case):
+    d, _, _, sights = case
+    want = Counter(
+        (p["page_id"], in_form, fp, pos, _species_text(s), brute.merged(s).get("id_sighting")) for p, in_form, fp, pos, s, _f in sights
+    )
+    cols = ["page_id", "in_form", "form_pos", "pos", "id_species", "id_sighting"]
+    assert _rows(observation_jobs.observations_union(spark, d), cols) == want
