@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import brute
-from faunaflow.plans import audit_jobs, dimension_jobs, observation_jobs, version_jobs
+from faunaflow.plans import audit_jobs, dimension_jobs, observation_jobs, refresh, version_jobs
 
 DIRS = ["small_dir", "odd_dir"]
 
@@ -841,3 +841,98 @@ def test_observations_union(spark, case):
     )
     cols = ["page_id", "in_form", "form_pos", "pos", "id_species", "id_sighting"]
     assert _rows(observation_jobs.observations_union(spark, d), cols) == want
+
+
+def test_refresh_writes_tables_and_views(spark, case):
+    d, _, _, sights = case
+    done = refresh.refresh(spark, d)
+    assert _rows(done.report, ["table_name", "file", "n"]) == _rows(audit_jobs.load_counts(spark, d), ["table_name", "file", "n"])
+    assert len(done.table_paths) == 10
+    stored = spark.read.parquet(done.table_paths["observations"])
+    assert stored.count() == len(sights)
+    # the views registered over the stored tables give the rows of the model view
+    view = spark.table("v_observations_simple")
+    got = Counter(tuple(_epoch(r[c]) if c == "date" else r[c] for c in SIMPLE) for r in view.collect())
+    assert got == Counter(tuple(r[c] for c in SIMPLE) for r in _simple_view(d, sights))
+
+
+def test_views_publish_counts(spark, case):
+    d, _, _, sights = case
+    species, places = _view_sides(d)
+    n_obs = len(_simple_view(d, sights))
+    want = {
+        "v_species": sum(len(v) for v in species.values()),
+        "v_places": sum(len(v) for v in places.values()),
+        "v_observations": n_obs,
+        "v_observations_simple": n_obs,
+    }
+    assert {r.view_name: r.n_rows for r in refresh.views_publish(spark, d).collect()} == want
+
+
+def test_clustered_layout(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        g = groups.setdefault(brute.paris_year((s.get("date") or {}).get("@ISO8601")), [0, set()])
+        g[0] += 1
+        sp = brute.as_int(_species_text(s), 64)
+        if sp is not None:
+            g[1].add(sp)
+    want = Counter((y, n, len(sp), min(sp, default=None), max(sp, default=None)) for y, (n, sp) in groups.items())
+    cols = ["date_year", "n_rows", "n_species", "min_id_species", "max_id_species"]
+    assert _rows(refresh.clustered_layout(spark, d), cols) == want
+
+
+def test_spatial_layout(spark, case):
+    d, _, _, sights = case
+    want = Counter()
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        m = brute.merged(s)
+        lon, lat = _as_double(m.get("coord_lon")), _as_double(m.get("coord_lat"))
+        if lon is None or lat is None:
+            want[(None, None)] += 1
+        else:
+            x, y = brute.lambert93(lon, lat)
+            want[(math.floor(x / 10000.0), math.floor(y / 10000.0))] += 1
+    got = {(r.cell_x, r.cell_y): r.n_rows for r in refresh.spatial_layout(spark, d).collect()}
+    assert got == dict(want)
+
+
+def test_corrupt_page_quarantine(spark, case):
+    d, pages, _, _ = case
+    want = Counter()
+    for p in pages:
+        doc = brute.decode(p["body"])
+        reason = "unparseable" if doc is None else None if isinstance(doc, dict) and "data" in doc else "no_data"
+        if reason:
+            want[(p["page_id"], p["snapshot"], p["table_name"], p["file_name"], len(p["body"]), reason)] += 1
+    cols = ["page_id", "snapshot", "table_name", "file_name", "body_length", "reason"]
+    assert _rows(dimension_jobs.corrupt_page_quarantine(spark, d), cols) == want
+
+
+def test_snapshot_diff(spark, case):
+    d, pages, snap, _ = case
+    previous = max(p["snapshot"] for p in pages if p["snapshot"] < snap)
+
+    def kept(snapshot):
+        best = {}
+        for *_, s, _f in brute.all_sightings(brute.one_copy(pages, snapshot, {"observations"})):
+            m = brute.merged(s)
+            sid = m.get("id_sighting")
+            if sid is None:
+                continue
+            upd, ins = brute.iso_instant(m.get("update_date")), brute.iso_instant(m.get("insert_date"))
+            # NULL sorts below every value
+            rank = (upd is not None, upd.timestamp() if upd else 0, ins is not None, ins.timestamp() if ins else 0,
+                    m.get("count") is not None, m.get("count") or "")
+            if sid not in best or rank > best[sid][0]:
+                best[sid] = (rank, (m.get("count"), _epoch(upd), m.get("comment"), _species_text(s)))
+        return {k: v[1] for k, v in best.items()}
+
+    old, new = kept(previous), kept(snap)
+    want = Counter()
+    for sid in old.keys() | new.keys():
+        change = "added" if sid not in old else "removed" if sid not in new else "changed" if old[sid] != new[sid] else "unchanged"
+        want[(brute.as_int(sid, 64), change)] += 1
+    assert {c for _, c in want} >= {"added", "changed", "unchanged"}
+    assert _rows(version_jobs.snapshot_diff(spark, d), ["id_sighting", "change"]) == want
