@@ -28,8 +28,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
     The side is persisted while it is counted, so a small side is computed
     once and broadcast from the cache (a lost executor's blocks are rebuilt
-    from the plan).  The count stops early on a large side: each task reads
-    at most ``max_rows + 1`` rows, and a side over the bound is unpersisted.
+    from the plan).  Counting computes every partition of the side once; a
+    side over the bound is dropped from the cache and joined with a shuffle.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)

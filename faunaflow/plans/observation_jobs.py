@@ -222,14 +222,28 @@ def hidden_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where((F.col("n_hidden") > 0) | (F.col("n_admin_hidden") > 0))
 
 
+def _with_species_name(w: Warehouse, agg: DataFrame) -> DataFrame:
+    """``agg`` (grouped on the view's species_id) with the species' French name.
+
+    The name is a function of species_id in the view, so the observations are
+    grouped on numeric keys only (a hash aggregation; a text maximum would make
+    Spark sort every partition) and the name is attached to the grouped rows
+    from the species view, which is counted and broadcast when small.
+    """
+    names = w.species_view().groupBy("species_id").agg(F.max("french_name").alias("french_name"))
+    return agg.join(joins.broadcast_if_small(names), "species_id", "left")
+
+
 def species_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings, individuals and observers per species and year, from the simple view."""
-    v = Warehouse(spark, data_dir).simple_view()
-    return v.groupBy("species_id", "date_year").agg(
+    w = Warehouse(spark, data_dir)
+    agg = w.simple_view().groupBy("species_id", "date_year").agg(
         F.count(F.lit(1)).alias("n_sightings"),
         F.sum(F.col("count").cast("bigint")).alias("n_individuals"),
         F.countDistinct("observer_name").alias("n_observers"),
-        F.max("french_name").alias("french_name"),
+    )
+    return _with_species_name(w, agg).select(
+        "species_id", "date_year", "n_sightings", "n_individuals", "n_observers", "french_name"
     )
 
 
@@ -484,12 +498,14 @@ def species_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Sightings whose place or species is unknown keep NULL groups, so every
     sighting is counted once.
     """
-    v = Warehouse(spark, data_dir).simple_view()
-    return v.groupBy("insee", "municipality", "species_id", "date_year").agg(
-        F.max("french_name").alias("french_name"),
+    w = Warehouse(spark, data_dir)
+    agg = w.simple_view().groupBy("insee", "municipality", "species_id", "date_year").agg(
         F.count(F.lit(1)).alias("n_sightings"),
         F.sum(F.col("count").cast("bigint")).alias("n_individuals"),
     )
+    return _with_species_name(w, agg).select(
+        "insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"
+    )
 
 
 # Plain SQL over api_pages stating what sightings_unnest returns.
