@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 import brute
@@ -227,9 +229,19 @@ def test_drift_audit(spark, case):
     assert _rows(audit_jobs.drift_audit(spark, d), ["level", "key_name", "n"]) == want
 
 
-def test_type_profile(spark, case):
-    import re
+def _value_class(column, v):
+    if column.startswith("extended"):
+        return "string"
+    if re.fullmatch(r"-?[0-9]+", v):
+        return "int" if -(2**31) <= int(v) < 2**31 else "bigint" if -(2**63) <= int(v) < 2**63 else "string"
+    if re.fullmatch(r"-?[0-9]+\.[0-9]+", v):
+        return "double"
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:.*", v, re.S):
+        return "timestamp"
+    return "blank" if v == "" else "string"
+
 
+def test_type_profile(spark, case):
     d, pages, snap, _ = case
     want = Counter()
     for p in brute.one_copy(pages, snap):
@@ -239,20 +251,7 @@ def test_type_profile(spark, case):
             for k, v in r.items():
                 if v is None or isinstance(v, (dict, list)):
                     continue
-                v = brute._text(v)
-                if k.startswith("extended"):
-                    c = "string"
-                elif re.fullmatch(r"-?[0-9]+", v):
-                    c = "int" if -(2**31) <= int(v) < 2**31 else "bigint" if -(2**63) <= int(v) < 2**63 else "string"
-                elif re.fullmatch(r"-?[0-9]+\.[0-9]+", v):
-                    c = "double"
-                elif re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:.*", v, re.S):
-                    c = "timestamp"
-                elif v == "":
-                    c = "blank"
-                else:
-                    c = "string"
-                want[(p["table_name"], k, c)] += 1
+                want[(p["table_name"], k, _value_class(k, brute._text(v)))] += 1
     got = {(r.table_name, r.column_name, r.value_type): r.n for r in dimension_jobs.type_profile(spark, d).collect()}
     assert got == dict(want)
 
@@ -910,29 +909,150 @@ def test_corrupt_page_quarantine(spark, case):
     assert _rows(dimension_jobs.corrupt_page_quarantine(spark, d), cols) == want
 
 
+def _kept_rows(pages, snapshot):
+    """id_sighting text -> (count, update_date, comment, species id) of the row kept for it in a snapshot."""
+    best = {}
+    for *_, s, _f in brute.all_sightings(brute.one_copy(pages, snapshot, {"observations"})):
+        m = brute.merged(s)
+        sid = m.get("id_sighting")
+        if sid is None:
+            continue
+        upd, ins = brute.iso_instant(m.get("update_date")), brute.iso_instant(m.get("insert_date"))
+        # NULL sorts below every value
+        rank = (upd is not None, upd.timestamp() if upd else 0, ins is not None, ins.timestamp() if ins else 0,
+                m.get("count") is not None, m.get("count") or "")
+        if sid not in best or rank > best[sid][0]:
+            best[sid] = (rank, (m.get("count"), _epoch(upd), m.get("comment"), _species_text(s)))
+    return {k: v[1] for k, v in best.items()}
+
+
 def test_snapshot_diff(spark, case):
     d, pages, snap, _ = case
     previous = max(p["snapshot"] for p in pages if p["snapshot"] < snap)
-
-    def kept(snapshot):
-        best = {}
-        for *_, s, _f in brute.all_sightings(brute.one_copy(pages, snapshot, {"observations"})):
-            m = brute.merged(s)
-            sid = m.get("id_sighting")
-            if sid is None:
-                continue
-            upd, ins = brute.iso_instant(m.get("update_date")), brute.iso_instant(m.get("insert_date"))
-            # NULL sorts below every value
-            rank = (upd is not None, upd.timestamp() if upd else 0, ins is not None, ins.timestamp() if ins else 0,
-                    m.get("count") is not None, m.get("count") or "")
-            if sid not in best or rank > best[sid][0]:
-                best[sid] = (rank, (m.get("count"), _epoch(upd), m.get("comment"), _species_text(s)))
-        return {k: v[1] for k, v in best.items()}
-
-    old, new = kept(previous), kept(snap)
+    old, new = _kept_rows(pages, previous), _kept_rows(pages, snap)
     want = Counter()
     for sid in old.keys() | new.keys():
         change = "added" if sid not in old else "removed" if sid not in new else "changed" if old[sid] != new[sid] else "unchanged"
         want[(brute.as_int(sid, 64), change)] += 1
     assert {c for _, c in want} >= {"added", "changed", "unchanged"}
     assert _rows(version_jobs.snapshot_diff(spark, d), ["id_sighting", "change"]) == want
+
+
+def test_observations_upsert(spark, case):
+    d, pages, snap, _ = case
+    previous = max(p["snapshot"] for p in pages if p["snapshot"] < snap)
+    old, new = _kept_rows(pages, previous), _kept_rows(pages, snap)
+    want = Counter()
+    for sid in old.keys() | new.keys():
+        count, upd, _comment, _sp = new[sid] if sid in new else old[sid]
+        want[(brute.as_int(sid, 64), brute.as_int(count), upd, "latest" if sid in new else "previous")] += 1
+    got = Counter(
+        (r.id_sighting, r["count"], _epoch(r.update_date), r.origin) for r in version_jobs.observations_upsert(spark, d).collect()
+    )
+    assert got == want
+
+
+def _double_or_none(v):
+    x = _as_double(v)
+    return None if x is None or math.isnan(x) else round(x, 9)
+
+
+def _id_form_holder(sighting):
+    """@id of the last observer that has an id_form member (the historical id_form value)."""
+    holder = None
+    for o in sighting.get("observers") or []:
+        if "id_form" in o:
+            holder = brute._text(o.get("@id"))
+    return holder
+
+
+def test_observer_project(spark, case):
+    d, _, _, sights = case
+    want = Counter()
+    for p, in_form, fp, pos, s, _f in sights:
+        m = {k: brute._text(v) for k, v in brute.merged(s).items()}
+        want[(
+            p["page_id"], in_form, fp, pos, brute.as_int(m.get("id_sighting"), 64), brute.as_int(m.get("@id"), 64),
+            m.get("name"), _double_or_none(m.get("coord_lat")), _double_or_none(m.get("coord_lon")),
+            brute.as_int(m.get("altitude")), m.get("precision"), m.get("atlas_grid_name"), m.get("atlas_code"),
+            brute.as_int(m.get("count")), m.get("count_string"), m.get("estimation_code"), brute.as_int(m.get("has_death")),
+            brute.as_int(m.get("admin_hidden")), brute.as_int(m.get("hidden")),
+            brute.as_int(_id_form_holder(s), 64),
+        )] += 1
+    cols = [
+        "page_id", "in_form", "form_pos", "pos", "id_sighting", "id_observer", "observer_name", "observer_coord_lat",
+        "observer_coord_lon", "altitude", "precision", "atlas_grid_name", "atlas_code", "count", "count_string",
+        "estimation_code", "has_death", "admin_hidden", "hidden", "id_form",
+    ]
+    got = Counter(
+        tuple(_double_or_none(r[c]) if c.startswith("observer_coord") else r[c] for c in cols)
+        for r in observation_jobs.observer_project(spark, d).collect()
+    )
+    assert got == want
+
+
+def test_forms_unnest_corrected(spark, case):
+    d, _, _, sights = case
+    want = Counter(
+        (p["page_id"], fp, pos, *[brute._text(f.get(k)) for k in ("id_form_universal", "time_start", "time_stop")],
+         brute.as_int(brute._text(brute.merged(s).get("id_form")), 64))
+        for p, in_form, fp, pos, s, f in sights if in_form
+    )
+    cols = ["page_id", "form_pos", "pos", "id_form_universal", "time_start", "time_stop", "id_form"]
+    assert _rows(observation_jobs.forms_unnest_corrected(spark, d), cols) == want
+
+
+def test_schema_infer(spark, case):
+    d, pages, snap, _ = case
+    classes = {}
+    for p in brute.one_copy(pages, snap):
+        if p["table_name"] == "observations":
+            continue
+        for _, _, r in brute.dimension_records([p], p["table_name"]):
+            for k, v in r.items():
+                seen = classes.setdefault((p["table_name"], k), set())
+                if v is not None and not isinstance(v, (dict, list)):
+                    seen.add(_value_class(k, brute._text(v)))
+    forced = {(o["table_name"], o["column_name"]): o["spark_type"] for o in pq.read_table(f"{d}/type_overrides.parquet").to_pylist()}
+    want = Counter()
+    for key, seen in classes.items():
+        seen = seen - {"blank"}
+        if not seen:
+            t = "string"
+        elif seen <= {"int"}:
+            t = "int"
+        elif seen <= {"int", "bigint"}:
+            t = "bigint"
+        elif seen <= {"int", "bigint", "double"}:
+            t = "double"
+        else:
+            t = "timestamp" if seen == {"timestamp"} else "string"
+        want[(*key, forced.get(key, t), key in forced)] += 1
+    cols = ["table_name", "column_name", "spark_type", "overridden"]
+    assert _rows(dimension_jobs.schema_infer(spark, d), cols) == want
+
+
+def _text_records(pages, snapshot, table, copies):
+    chosen = brute.one_copy(pages, snapshot, {table}) if copies == "one" else [
+        p for p in pages if p["snapshot"] == snapshot and p["table_name"] == table
+    ]
+    return [{k: brute._text(v) for k, v in r.items()} for _, _, r in brute.dimension_records(chosen, table)]
+
+
+def test_table_overwrite(spark, case):
+    d, pages, snap, _ = case
+    want = Counter((r.get("id"), r.get("name"), r.get("access_mode")) for r in _text_records(pages, snap, "taxo_groups", "one"))
+    assert want
+    assert _rows(dimension_jobs.table_overwrite(spark, d), ["id", "name", "access_mode"]) == want
+
+
+def test_table_append_evolve(spark, case):
+    d, pages, snap, _ = case
+    previous = max(p["snapshot"] for p in pages if p["snapshot"] < snap)
+    first, second = _text_records(pages, previous, "species", "all"), _text_records(pages, snap, "species", "all")
+    first_cols = {k for r in first for k in r}
+    columns = first_cols | {k for r in second for k in r}
+    rows = first + second
+    want = Counter((c, len(rows), sum(r.get(c) is not None for r in rows), c in first_cols) for c in columns)
+    cols = ["column_name", "n_rows_total", "n_nonnull", "first_batch"]
+    assert _rows(dimension_jobs.table_append_evolve(spark, d), cols) == want
