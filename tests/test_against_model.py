@@ -1056,3 +1056,28 @@ def test_table_append_evolve(spark, case):
     want = Counter((c, len(rows), sum(r.get(c) is not None for r in rows), c in first_cols) for c in columns)
     cols = ["column_name", "n_rows_total", "n_nonnull", "first_batch"]
     assert _rows(dimension_jobs.table_append_evolve(spark, d), cols) == want
+
+
+def test_stream_drift_monitor(spark, case):
+    from faunaflow.streaming import jobs as stream_jobs
+
+    d, pages, snap, _ = case
+    known = {(r["level"], r["key_name"]) for r in pq.read_table(f"{d}/known_keys.parquet").to_pylist()}
+    total, first = Counter(), {}
+    # every landed copy of the latest observation pages is counted
+    for p in pages:
+        if p["snapshot"] != snap or p["table_name"] != "observations":
+            continue
+        doc = brute.decode(p["body"])
+        if not isinstance(doc, dict):
+            continue
+        for key, n in _occurrences(doc).items():
+            if key not in known:
+                total[key] += n
+                first[key] = min(first.get(key, p["fetched_at"]), p["fetched_at"])
+    want = Counter((lvl, k, n, _epoch(first[(lvl, k)])) for (lvl, k), n in total.items())
+    assert want
+    got = Counter(
+        (r.level, r.key_name, r.n, _epoch(r.first_seen)) for r in stream_jobs.stream_drift_monitor(spark, d).collect()
+    )
+    assert got == want
