@@ -6,7 +6,7 @@ identified by (page_id, in_form, form_pos, pos) unless stated otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faunaflow import spec
@@ -608,6 +608,34 @@ def observer_new_species(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def species_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sightings of each species with the measures used to read a trend.
+
+    ``year_share`` is the species' part of all sightings with a species that
+    year (its reporting rate, which corrects for the number of observers
+    active), ``n_prev_year`` the sightings of the previous calendar year (NULL
+    when there were none) and ``rolling3_mean`` the mean over the year and the
+    two before it, absent years counting as zero.  Sightings are first
+    aggregated per (species, year); the windows then run over one species'
+    years or one year's species, so no window partition grows with the data.
+    """
+    o = Warehouse(spark, data_dir).observations(positions=False)
+    per_year = (
+        o.where(F.col("id_species").isNotNull() & F.col("date_year").isNotNull())
+        .groupBy("id_species", "date_year")
+        .agg(F.count(F.lit(1)).alias("n_sightings"))
+    )
+    years = Window.partitionBy("id_species").orderBy("date_year")
+    return per_year.select(
+        "id_species",
+        "date_year",
+        "n_sightings",
+        (F.col("n_sightings") / F.sum("n_sightings").over(Window.partitionBy("date_year"))).alias("year_share"),
+        F.sum("n_sightings").over(years.rangeBetween(-1, -1)).alias("n_prev_year"),
+        (F.sum("n_sightings").over(years.rangeBetween(-2, 0)) / F.lit(3.0)).alias("rolling3_mean"),
+    )
+
+
 def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings whose stored values change when the historical flattening quirks are corrected.
 

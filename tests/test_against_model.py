@@ -1081,3 +1081,24 @@ def test_stream_drift_monitor(spark, case):
         (r.level, r.key_name, r.n, _epoch(r.first_seen)) for r in stream_jobs.stream_drift_monitor(spark, d).collect()
     )
     assert got == want
+
+
+def test_species_year_trend(spark, case):
+    d, _, _, sights = case
+    n = Counter()
+    for _p, _in_form, _fp, _pos, s, _f in sights:
+        sp = brute.as_int(_species_text(s), 64)
+        year = brute.paris_year((s.get("date") or {}).get("@ISO8601"))
+        if sp is not None and year is not None:
+            n[(sp, year)] += 1
+    per_year = Counter()
+    for (_sp, y), k in n.items():
+        per_year[y] += k
+    got = {(r.id_species, r.date_year): r for r in observation_jobs.species_year_trend(spark, d).collect()}
+    assert set(got) == set(n)
+    for (sp, y), k in n.items():
+        r = got[(sp, y)]
+        assert r.n_sightings == k
+        assert r.year_share == pytest.approx(k / per_year[y])
+        assert r.n_prev_year == n.get((sp, y - 1))
+        assert r.rolling3_mean == pytest.approx(sum(n.get((sp, y - i), 0) for i in range(3)) / 3.0)
