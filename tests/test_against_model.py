@@ -1102,3 +1102,55 @@ def test_species_year_trend(spark, case):
         assert r.year_share == pytest.approx(k / per_year[y])
         assert r.n_prev_year == n.get((sp, y - 1))
         assert r.rolling3_mean == pytest.approx(sum(n.get((sp, y - i), 0) for i in range(3)) / 3.0)
+
+
+def test_dimension_load(spark, case):
+    d, pages, snap, _ = case
+    latest = brute.one_copy(pages, snap)
+    tables = {p["table_name"] for p in latest} - {"observations"}
+    want = Counter()
+    for t in tables:
+        recs = brute.dimension_records(latest, t)
+        for _p, _i, r in recs:
+            for k in ("insee", "county"):
+                if k in r and (r[k] is None or r[k] == ""):
+                    r[k] = "0"
+        if t in ("places", "species"):
+            recs = brute.purged(recs)
+        for _p, _i, r in recs:
+            for k, v in r.items():
+                if v is not None:
+                    want[(t, brute._text(r.get("id")), k, brute._text(v))] += 1
+    assert _rows(dimension_jobs.dimension_load(spark, d), ["table_name", "record_id", "column_name", "value"]) == want
+
+
+def _fits(text, target):
+    """Whether non-blank text converts to a column type: its class or a narrower one; instants need an offset."""
+    cls = _value_class("", text)
+    if target == "string":
+        return True
+    if target in ("int", "bigint", "double"):
+        allowed = {"int": {"int"}, "bigint": {"int", "bigint"}, "double": {"int", "bigint", "double"}}[target]
+        return cls in allowed
+    if target == "timestamp":
+        with_offset = re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)", text)
+        return bool(with_offset) and brute.iso_instant(text.replace("Z", "+00:00")) is not None
+    raise AssertionError(target)
+
+
+def test_schema_apply_rejects(spark, case):
+    d, pages, _, _ = case
+    types = {(r.table_name, r.column_name): r.spark_type for r in dimension_jobs.schema_infer(spark, d).collect()}
+    snap = brute.latest_snapshot(pages)
+    want = Counter()
+    for p in brute.one_copy(pages, snap):
+        if p["table_name"] == "observations":
+            continue
+        for _, _, r in brute.dimension_records([p], p["table_name"]):
+            for k, v in r.items():
+                text = brute._text(v)
+                target = types[(p["table_name"], k)]
+                if text is not None and text != "" and not _fits(text, target):
+                    want[(p["table_name"], brute._text(r.get("id")), k, text, target)] += 1
+    cols = ["table_name", "record_id", "column_name", "value", "target_type"]
+    assert _rows(dimension_jobs.schema_apply_rejects(spark, d), cols) == want
