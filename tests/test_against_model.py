@@ -1,6 +1,7 @@
 """The Spark jobs against the plain-Python model on the smallest tables and on the odd copy."""
 
 import datetime as dt
+import json
 import math
 import re
 from collections import Counter
@@ -1154,3 +1155,30 @@ def test_schema_apply_rejects(spark, case):
                     want[(p["table_name"], brute._text(r.get("id")), k, text, target)] += 1
     cols = ["table_name", "record_id", "column_name", "value", "target_type"]
     assert _rows(dimension_jobs.schema_apply_rejects(spark, d), cols) == want
+
+
+def _ordered(text):
+    """A JSON text parsed with member order kept, for comparing values rather than bytes."""
+    return None if text is None else json.dumps(json.loads(text, object_pairs_hook=list))
+
+
+def test_subtree_text(spark, case):
+    d, _, _, sights = case
+    want = Counter()
+    for p, in_form, fp, pos, s, _f in sights:
+        found = {}
+        for o in s.get("observers") or []:
+            if "committees_validation" in o:
+                found["cv"] = o["committees_validation"]
+            ext = o.get("extended_info")
+            if isinstance(ext, dict) and "gypaetus_barbatus" in ext:
+                found["gb"] = ext["gypaetus_barbatus"]
+        if found:
+            texts = [None if k not in found else json.dumps(found[k]) for k in ("cv", "gb")]
+            want[(p["page_id"], in_form, fp, pos, *[_ordered(t) for t in texts])] += 1
+    assert want
+    got = Counter(
+        (r.page_id, r.in_form, r.form_pos, r.pos, _ordered(r.committees_validation), _ordered(r.extended_info_gypaetus_barbatus_data))
+        for r in observation_jobs.subtree_text(spark, d).collect()
+    )
+    assert got == want
