@@ -636,6 +636,31 @@ def species_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def same_day_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of sightings of one species at one place on one local day, when there are two or more.
+
+    Several observers often enter the same birds; such groups are where a
+    count may be doubled in a total.  One row per (species, place, day) with at
+    least two sightings: the sightings, distinct observers, the sum and the
+    largest of the counts (the largest is the safer figure when the records
+    are of the same birds).  Sightings without a species, place or readable
+    date are left out.  Every sighting is aggregated on the map side first; no
+    pairs of sightings are formed, so a crowded place and day costs one row.
+    """
+    w = Warehouse(spark, data_dir)
+    o = w.observations(positions=False)
+    rows = o.select(
+        "id_species", "id_place", local_date(F.col("date"), w.tz).alias("day"), "id_observer", "count"
+    ).where(F.col("id_species").isNotNull() & F.col("id_place").isNotNull() & F.col("day").isNotNull())
+    groups = rows.groupBy("id_species", "id_place", "day").agg(
+        F.count(F.lit(1)).alias("n_sightings"),
+        F.countDistinct("id_observer").alias("n_observers"),
+        F.sum(F.col("count").cast("bigint")).alias("sum_count"),
+        F.max("count").alias("max_count"),
+    )
+    return groups.where(F.col("n_sightings") >= 2)
+
+
 def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings whose stored values change when the historical flattening quirks are corrected.
 

@@ -1182,3 +1182,27 @@ def test_subtree_text(spark, case):
         for r in observation_jobs.subtree_text(spark, d).collect()
     )
     assert got == want
+
+
+def test_same_day_repeats(spark, case):
+    d, _, _, sights = case
+    groups = {}
+    for s, sp, day in _species_days(sights):
+        m = brute.merged(s)
+        place = brute.as_int(brute._text((s.get("place") or {}).get("@id")), 64)
+        if place is None:
+            continue
+        g = groups.setdefault((sp, place, day), [0, set(), []])
+        g[0] += 1
+        ob = brute.as_int(m.get("@id"), 64)
+        if ob is not None:
+            g[1].add(ob)
+        c = brute.as_int(m.get("count"))
+        if c is not None:
+            g[2].append(c)
+    want = Counter(
+        (*k, n, len(obs), sum(c) if c else None, max(c) if c else None) for k, (n, obs, c) in groups.items() if n >= 2
+    )
+    assert want
+    cols = ["id_species", "id_place", "day", "n_sightings", "n_observers", "sum_count", "max_count"]
+    assert _rows(observation_jobs.same_day_repeats(spark, d), cols) == want
