@@ -63,19 +63,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    Only the remote API reader runs Python on executors.  Where the package is
-    installed on the workers this does nothing harmful; otherwise the package
-    folder is zipped on the driver and distributed with ``addPyFile``.
+    Only the remote API reader runs Python on executors.  On a cluster, install
+    the package on the workers or pass it with ``--py-files``.  Otherwise the
+    package is zipped into a fresh folder of the shared output root and added
+    with ``addPyFile``; when that root is a URI that Python cannot write to
+    (``hdfs://``, ``s3a://``, ...) nothing is shipped.
     """
     if spark.conf.get("faunaflow.shipped", "false") == "true":
         return
     import os
-    import tempfile
     import zipfile
 
+    target = new_output_dir(spark, "package")
+    if target.startswith("file:"):
+        target = "/" + target[len("file:"):].lstrip("/")
+    if "://" in target or not target.startswith("/"):
+        return
+    os.makedirs(target, exist_ok=True)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="faunaflow-pkg-")
-    archive = os.path.join(staging, "faunaflow.zip")
+    archive = os.path.join(target, "faunaflow.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
