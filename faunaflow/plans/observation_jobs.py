@@ -194,6 +194,40 @@ def form_checklist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def observer_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observer and year, the forms (checklists) entered and the time they state.
+
+    A form belongs to the observer of its sightings (the merged observer @id)
+    and to the local year of their date; it is identified by its universal id,
+    or by its position in its page when it has none.  Its minutes are
+    time_stop - time_start when both are 'HH:MM:SS' text, wherever they stand
+    in the form.  Counts of sightings divided by these minutes give a
+    per-hour rate that corrects for effort.  Sightings are first reduced to
+    one row per (observer, year, form) with a map-side combine, then summed.
+    """
+    w = Warehouse(spark, data_dir)
+    s = w.sightings().where(F.col("in_form"))
+    form_key = F.coalesce(
+        F.col("id_form_universal_any"), F.concat(F.lit("page "), F.col("page_id").cast("string"), F.lit(" form "), F.col("form_pos").cast("string"))
+    )
+    minutes = ((_clock_seconds(F.col("time_stop_any")) - _clock_seconds(F.col("time_start_any"))) / 60).cast("int")
+    rows = s.select(
+        _m("@id").try_cast("bigint").alias("id_observer"),
+        local_year(instant(F.col("date_text")), w.tz).alias("date_year"),
+        form_key.alias("_form"),
+        minutes.alias("_minutes"),
+    ).where(F.col("id_observer").isNotNull())
+    forms = rows.groupBy("id_observer", "date_year", "_form").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_minutes").alias("_minutes")
+    )
+    return forms.groupBy("id_observer", "date_year").agg(
+        F.count(F.lit(1)).alias("n_forms"),
+        F.sum("_n").alias("n_form_sightings"),
+        F.count("_minutes").alias("n_timed_forms"),
+        F.sum(F.col("_minutes").cast("bigint")).alias("total_minutes"),
+    )
+
+
 # ---------------------------------------------------------------- views and reports
 
 

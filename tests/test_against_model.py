@@ -1206,3 +1206,39 @@ def test_same_day_repeats(spark, case):
     assert want
     cols = ["id_species", "id_place", "day", "n_sightings", "n_observers", "sum_count", "max_count"]
     assert _rows(observation_jobs.same_day_repeats(spark, d), cols) == want
+
+
+def _clock(t):
+    if not isinstance(t, str) or not re.fullmatch(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", t):
+        return None
+    return int(t[:2]) * 3600 + int(t[3:5]) * 60 + int(t[6:])
+
+
+def test_observer_effort(spark, case):
+    d, _, _, sights = case
+    forms = {}
+    for p, in_form, fp, _pos, s, f in sights:
+        ob = brute.as_int(brute.merged(s).get("@id"), 64)
+        if not in_form or ob is None:
+            continue
+        key = brute._text(f.get("id_form_universal"))
+        if key is None:
+            key = f"page {p['page_id']} form {fp}"
+        start, stop = _clock(f.get("time_start")), _clock(f.get("time_stop"))
+        # whole minutes, truncated toward zero
+        minutes = None if start is None or stop is None else int((stop - start) / 60)
+        g = forms.setdefault((ob, brute.paris_year((s.get("date") or {}).get("@ISO8601")), key), [0, None])
+        g[0] += 1
+        if minutes is not None:
+            g[1] = minutes if g[1] is None else max(g[1], minutes)
+    per = {}
+    for (ob, y, _k), (n, minutes) in forms.items():
+        g = per.setdefault((ob, y), [0, 0, []])
+        g[0] += 1
+        g[1] += n
+        if minutes is not None:
+            g[2].append(minutes)
+    want = Counter((*k, nf, ns, len(m), sum(m) if m else None) for k, (nf, ns, m) in per.items())
+    assert want
+    cols = ["id_observer", "date_year", "n_forms", "n_form_sightings", "n_timed_forms", "total_minutes"]
+    assert _rows(observation_jobs.observer_effort(spark, d), cols) == want
