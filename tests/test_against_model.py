@@ -1242,3 +1242,13 @@ def test_observer_effort(spark, case):
     assert want
     cols = ["id_observer", "date_year", "n_forms", "n_form_sightings", "n_timed_forms", "total_minutes"]
     assert _rows(observation_jobs.observer_effort(spark, d), cols) == want
+
+
+def test_sql_hooks_run(spark, case):
+    d, _, _, sights = case
+    per_year = _grouped(_simple_view(d, sights), ["date_year"])
+    want = Counter((y, len(g), len({r["species_id"] for r in g} - {None})) for (y,), g in per_year.items())
+    out = refresh.sql_hooks_run(spark, d).collect()
+    # the pre-hook's start time reaches every row of the post-hook's result
+    assert len({r.started_at for r in out}) == 1 and out[0].started_at is not None
+    assert Counter((r.date_year, r.n_sightings, r.n_species) for r in out) == want
