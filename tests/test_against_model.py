@@ -1252,3 +1252,17 @@ def test_sql_hooks_run(spark, case):
     # the pre-hook's start time reaches every row of the post-hook's result
     assert len({r.started_at for r in out}) == 1 and out[0].started_at is not None
     assert Counter((r.date_year, r.n_sightings, r.n_species) for r in out) == want
+
+
+def test_stream_observations_ingest(spark, case):
+    from faunaflow.streaming import jobs as stream_jobs
+
+    d, pages, snap, _ = case
+    first = brute.one_copy(pages, snap, {"observations"}, keep="first")
+    want = Counter(
+        (p["page_id"], in_form, fp, pos, brute.as_int(brute.merged(s).get("id_sighting"), 64), _species_text(s))
+        for p, in_form, fp, pos, s, _f in brute.all_sightings(first)
+    )
+    assert want
+    cols = ["page_id", "in_form", "form_pos", "pos", "id_sighting", "id_species"]
+    assert _rows(stream_jobs.stream_observations_ingest(spark, d), cols) == want
