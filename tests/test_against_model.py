@@ -1266,3 +1266,17 @@ def test_stream_observations_ingest(spark, case):
     assert want
     cols = ["page_id", "in_form", "form_pos", "pos", "id_sighting", "id_species"]
     assert _rows(stream_jobs.stream_observations_ingest(spark, d), cols) == want
+
+
+def test_observations_load_round_trip(spark, case):
+    from faunaflow.operators import flatten
+    from faunaflow.plans.inputs import Warehouse
+
+    d, _, _, sights = case
+    stored = refresh.observations_load(spark, d)
+    assert len(stored.columns) == flatten.OBSERVATION_COLUMN_COUNT
+    built = Warehouse(spark, d).observations(positions=False)
+    # a Parquet read makes every column nullable; names and types must survive
+    assert [(f.name, f.dataType.simpleString()) for f in stored.schema] == [(f.name, f.dataType.simpleString()) for f in built.schema]
+    assert stored.count() == len(sights)
+    assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
