@@ -1280,3 +1280,16 @@ def test_observations_load_round_trip(spark, case):
     assert [(f.name, f.dataType.simpleString()) for f in stored.schema] == [(f.name, f.dataType.simpleString()) for f in built.schema]
     assert stored.count() == len(sights)
     assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
+
+
+def test_stream_species_day_counts(spark, case):
+    from faunaflow.streaming import jobs as stream_jobs
+
+    d, pages, snap, _ = case
+    want = Counter()
+    # the first landed copy of a chain page counts, whatever body a later copy carries
+    for *_, s, _f in brute.all_sightings(brute.one_copy(pages, snap, {"observations"}, keep="first")):
+        t = _date(s)
+        want[(_species_text(s), None if t is None else t.astimezone(brute.PARIS).date())] += 1
+    got = {(r.id_species, r.day): r.n_sightings for r in stream_jobs.stream_species_day_counts(spark, d).collect()}
+    assert got == dict(want)
