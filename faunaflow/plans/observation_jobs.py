@@ -695,6 +695,24 @@ def same_day_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.where(F.col("n_sightings") >= 2)
 
 
+def municipality_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per municipality and year, how well it was surveyed: days with a sighting, observers, sightings.
+
+    Read from the observation view, so a sighting belongs to the municipality
+    of its place (sightings whose place is not in the places view are left
+    out).  Days are local calendar days.  Spark plans each distinct count as an
+    aggregation on (municipality, year, value) first, so a municipality
+    holding many of the sightings is spread over its days and observers.
+    """
+    w = Warehouse(spark, data_dir)
+    v = w.observations_view().where(F.col("municipality").isNotNull() | F.col("insee").isNotNull())
+    return v.groupBy("insee", "municipality", "date_year").agg(
+        F.countDistinct(local_date(F.col("date"), w.tz)).alias("n_days"),
+        F.countDistinct("id_observer").alias("n_observers"),
+        F.count(F.lit(1)).alias("n_sightings"),
+    )
+
+
 def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings whose stored values change when the historical flattening quirks are corrected.
 

@@ -653,7 +653,7 @@ def _simple_view(d, sights):
         pl_side = places[pid] if pid is not None and pid in places else [(None, None, None, None)]
         for sp in sp_side:
             for place in pl_side:
-                rows.append(dict(zip(SIMPLE, [*base, *sp, *place])))
+                rows.append({**dict(zip(SIMPLE, [*base, *sp, *place])), "id_observer": brute.as_int(m.get("@id"), 64)})
     return rows
 
 
@@ -1293,3 +1293,15 @@ def test_stream_species_day_counts(spark, case):
         want[(_species_text(s), None if t is None else t.astimezone(brute.PARIS).date())] += 1
     got = {(r.id_species, r.day): r.n_sightings for r in stream_jobs.stream_species_day_counts(spark, d).collect()}
     assert got == dict(want)
+
+
+def test_municipality_year_coverage(spark, case):
+    d, _, _, sights = case
+    rows = [r for r in _simple_view(d, sights) if r["municipality"] is not None or r["insee"] is not None]
+    want = Counter()
+    for k, g in _grouped(rows, ["insee", "municipality", "date_year"]).items():
+        days = {dt.datetime.fromtimestamp(r["date"], brute.PARIS).date() for r in g if r["date"] is not None}
+        want[(*k, len(days), len({r["id_observer"] for r in g} - {None}), len(g))] += 1
+    assert want
+    cols = ["insee", "municipality", "date_year", "n_days", "n_observers", "n_sightings"]
+    assert _rows(observation_jobs.municipality_year_coverage(spark, d), cols) == want
