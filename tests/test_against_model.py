@@ -1305,3 +1305,42 @@ def test_municipality_year_coverage(spark, case):
     assert want
     cols = ["insee", "municipality", "date_year", "n_days", "n_observers", "n_sightings"]
     assert _rows(observation_jobs.municipality_year_coverage(spark, d), cols) == want
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins that would be broadcast are shuffled instead, with skewed partitions split."""
+    settings = {
+        "faunaflow.broadcast.maxRows": "0",
+        "faunaflow.broadcast.maxIds": "0",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_views_and_reports_with_shuffled_joins(spark, case, shuffled_joins):
+    d, _, _, sights = case
+    df = observation_jobs.v_observations_simple(spark, d)
+    assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    got = Counter(tuple(_epoch(r[c]) if c == "date" else r[c] for c in SIMPLE) for r in df.collect())
+    rows = _simple_view(d, sights)
+    assert got == Counter(tuple(r[c] for c in SIMPLE) for r in rows)
+    want = Counter(
+        (*k, g[0]["french_name"], len(g), _total(r["count"] for r in g))
+        for k, g in _grouped(rows, ["insee", "municipality", "species_id", "date_year"]).items()
+    )
+    cols = ["insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"]
+    assert _rows(observation_jobs.species_municipality_year(spark, d), cols) == want
