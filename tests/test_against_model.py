@@ -1344,3 +1344,11 @@ def test_views_and_reports_with_shuffled_joins(spark, case, shuffled_joins):
     )
     cols = ["insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"]
     assert _rows(observation_jobs.species_municipality_year(spark, d), cols) == want
+
+
+def test_distance_and_streams_with_shuffled_joins(spark, case, shuffled_joins):
+    # the same checks as above, with the places side and the ingestion ledger joined by shuffling
+    test_place_distance_check(spark, case)
+    test_stream_observations_ingest(spark, case)
+    test_stream_species_day_counts(spark, case)
+    test_late_arrival_report(spark, case)
