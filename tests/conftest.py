@@ -37,3 +37,27 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins that would be broadcast are shuffled instead, with skewed partitions split."""
+    settings = {
+        "faunaflow.broadcast.maxRows": "0",
+        "faunaflow.broadcast.maxIds": "0",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
