@@ -508,10 +508,15 @@ def approx_distinct_observers_by_species(spark: SparkSession, data_dir: str) ->
 
 
 def approx_count_quantiles_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of individuals per sighting, per species."""
+    """Approximate median and 90th percentile of individuals per sighting, per species.
+
+    The quantile sketch has a rank error of at most 1/1000 of a group's counts,
+    ten times inside the 1 % this report promises; one sketch is kept per
+    species in the aggregation buffers, and its size grows with the accuracy.
+    """
     s = Warehouse(spark, data_dir).sightings().select("id_species", _m("count").try_cast("int").alias("c"))
     q = s.where(F.col("c").isNotNull()).groupBy("id_species").agg(
-        F.count(F.lit(1)).alias("n_counts"), F.percentile_approx("c", [0.5, 0.9], 10000).alias("q")
+        F.count(F.lit(1)).alias("n_counts"), F.percentile_approx("c", [0.5, 0.9], 1000).alias("q")
     )
     return q.select("id_species", "n_counts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
