@@ -145,3 +145,29 @@ def test_one_copy_per_chain_page(spark, keep, max_ids):
     finally:
         spark.conf.unset(P.BROADCAST_IDS_CONF)
     assert got == ([2, 4, 5, 6, 7] if keep == "last" else [1, 3, 5, 6, 8])
+
+
+def test_package_is_staged_only_in_a_writable_shared_folder(spark):
+    import glob
+    import tempfile
+
+    from faunaflow.session import OUTPUT_CONF, ship_package
+
+    before = {k: spark.conf.get(k, None) for k in (OUTPUT_CONF, "faunaflow.shipped")}
+    try:
+        # a made-up cluster URI that Python cannot write to: nothing is shipped
+        spark.conf.set(OUTPUT_CONF, "hdfs://namenode.invalid/warehouse")
+        spark.conf.set("faunaflow.shipped", "false")
+        ship_package(spark)
+        assert spark.conf.get("faunaflow.shipped") == "false"
+        shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.conf.set(OUTPUT_CONF, f"file:{shared}")
+        ship_package(spark)
+        assert spark.conf.get("faunaflow.shipped") == "true"
+        assert glob.glob(f"{shared}/faunaflow/package-*/faunaflow.zip")
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
