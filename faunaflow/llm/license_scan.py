@@ -11,6 +11,9 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,26 +40,35 @@ NOTICES = [
 ]
 
 
-def _shingles(text: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def shingles_of(text: Column) -> Column:
     """Hashes of all runs of five words; a shorter text is one run, one without words has none."""
-    words = F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != "")
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, WORDS)))
-    return words, F.when(F.size("words") > 0, runs).otherwise(F.array().cast("array<long>"))
 
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (WORDS - 1), F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, F.lit(WORDS))))).otherwise(F.array().cast("array<long>"))
 
-def _with_shingles(df: DataFrame) -> DataFrame:
-    words, runs = _shingles(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return df.withColumn("words", words).withColumn("shingles", runs).drop("words", "text")
+    return _once(F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), BETWEEN), ""), runs)
 
 
-def _band(seed: int) -> Column:
+def _band(shingles: Column, seed: int) -> Column:
     """Each window's smallest shingle in the order of one band."""
 
     def smallest(start: Column) -> Column:
         # past the end of the text there is nothing, which ``least`` skips
-        return F.least(*(F.get("shingles", start + k).bitwiseXOR(F.lit(seed)) for k in range(WINDOW)))
+        return F.least(*(F.get(shingles, start + k).bitwiseXOR(F.lit(seed)) for k in range(WINDOW)))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(STEP)), smallest)
+
 
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(STEP)), smallest)
+def _retrieved(shingles: Column, wanted: list[int]) -> Column:
+    """True if a band of any window gives one of the wanted shingles."""
+    bands = (F.arrays_overlap(_band(shingles, seed), F.array(*(F.lit(h ^ seed) for h in wanted))) for seed in SEEDS)
+    return F.coalesce(reduce(lambda a, b: a | b, bands), F.lit(False))
 
 
 def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
@@ -69,14 +81,12 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None, least: f
     give no row; repeated rows give a row each.
     """
     spark = docs.sparkSession
-    known = _with_shingles(spark.createDataFrame(notices or NOTICES, "license string, text string")).withColumn("shingles", F.array_distinct("shingles"))
+    known = spark.createDataFrame(notices or NOTICES, "license string, text string").select("license", F.array_distinct(shingles_of(F.col("text"))).alias("shingles"))
     known = [(r.license, r.shingles) for r in known.collect() if r.shingles]
     every = sorted({h for _, shingles in known for h in shingles})
-    rows = _with_shingles(docs.select("doc_id", "text"))
-    retrieved = F.lit(False)
-    for seed in SEEDS:
-        retrieved = retrieved | F.arrays_overlap(_band(seed), F.array(*(F.lit(h ^ seed) for h in every)))
-    candidates = stored(rows.where(retrieved).withColumn("row", F.monotonically_increasing_id()), "license-candidates")
+    marked = _once(shingles_of(F.col("text")), lambda s: F.struct(_retrieved(s, every).alias("retrieved"), s.alias("shingles")))
+    rows = docs.select("doc_id", marked.alias("marked")).where("marked.retrieved").select("doc_id", "marked.shingles")
+    candidates = stored(rows.withColumn("row", F.monotonically_increasing_id()), "license-candidates")
     wording = [F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, shingles)).alias("wanted")) for name, shingles in known]
     each = candidates.select("row", "doc_id", "shingles", F.explode(F.array(*wording)).alias("notice"))
     held = F.array_intersect("shingles", "notice.wanted")
