@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from faunaflow.llm.common import _powers, mix, session_of
 
 SPACE = "▁"
-MOST_WORDS = 600_000  # words whose pieces a worker remembers
+MOST_WORDS = 150_000  # words whose pieces a worker remembers
 MEMO_SLOTS = 1 << 21  # pairs of pieces whose merging a worker remembers
 START = -1
 

@@ -48,8 +48,9 @@ def _document_terms(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Examples to the number of toxic and other ones that hold each term, summed over the batch."""
-    for b in batches:
-        if len(b):
+    for whole in batches:
+        for first in range(0, len(whole), 1000):  # bounds the terms held at once
+            b = whole.slice(first, 1000)
             toxic = b.column("toxic").to_numpy()
             each = [np.unique(t) for t in _document_terms(b.column("text"))]
             terms, place = np.unique(np.concatenate(each), return_inverse=True)
