@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,12 +26,24 @@ def repair_count(body: Column) -> Column:
 
 
 def parses(text: Column) -> Column:
-    """True when the text is a JSON document.
+    """True when the text is exactly one JSON document, with nothing after it.
 
-    Repeated members are allowed (the last one wins), as in any JSON decoder;
-    the variant parser would reject them, so the root path is read instead.
+    The text is read as the only element of an array: cut-off documents, single
+    quotes and trailing text do not give one element.  Repeated members are
+    allowed, as in any JSON decoder.
     """
-    return F.get_json_object(text, "$").isNotNull()
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def objects(elements: Column) -> Column:
+    """Array elements given as JSON text as ordered maps; NULL for elements that are not objects."""
+    return F.transform(elements, as_map)
 
 
 def member(text: Column, name: str) -> Column:
@@ -37,20 +51,22 @@ def member(text: Column, name: str) -> Column:
     return F.get_json_object(text, f"$['{name}']")
 
 
-def dedup_keys(m: Column) -> Column:
-    """Keep the last value of a repeated key in a parsed map.
+def dedup_keys(m: Column, lower: bool = False) -> Column:
+    """Keep the last value of a repeated key in a parsed map; with ``lower``, keys are lower-cased first.
 
     JSON objects may repeat a member (the comment repair produces such pages);
     like any JSON decoder the last occurrence wins.  Maps without repeats are
     passed through untouched.
     """
-    keys = F.map_keys(m)
+    keys = F.transform(F.map_keys(m), F.lower) if lower else F.map_keys(m)
+    entries = F.map_entries(m)
+    if lower:
+        entries = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
     last_only = F.map_from_entries(
-        F.filter(
-            F.map_entries(m),
-            lambda e, i: F.size(m) - F.array_position(F.reverse(keys), e["key"]) == i,
-        )
+        F.filter(entries, lambda e, i: F.size(m) - F.array_position(F.reverse(keys), e["key"]) == i)
     )
+    if lower:
+        return last_only
     return F.when(F.size(F.array_distinct(keys)) == F.size(m), m).otherwise(last_only)
 
 
@@ -66,4 +82,4 @@ def as_array_of_maps(text: Column) -> Column:
 
 def int_text(c: Column) -> Column:
     """True for integer text: optional minus sign and digits only."""
-    return c.rlike(r"^-?[0-9]+$")
+    return c.rlike(r"^-?[0-9]+\z")

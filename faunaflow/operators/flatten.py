@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faunaflow import spec
 from faunaflow.functions import geo, render
-from faunaflow.functions.jsontext import PARSE_OPTIONS, as_array_of_maps, as_map, dedup_keys, member, parses, repaired
+from faunaflow.functions.jsontext import PARSE_OPTIONS, as_array_of_maps, as_map, dedup_keys, member, objects, once, parses, repaired
 from faunaflow.functions.text import sanitize
 from faunaflow.functions.timeparts import instant, local_year
 
@@ -38,19 +38,33 @@ def _empty_map() -> Column:
 
 
 def parse_observation_page(body: Column) -> Column:
-    """Parse a (repaired) observation body into struct<data, _corrupt_record>."""
-    return F.from_json(body, OBS_PAGE_SCHEMA, PARSE_OPTIONS)
+    """Parse a (repaired) observation body into struct<data>; NULL unless it is JSON.
+
+    Sightings and forms that are not objects become NULL.  Only a page holding
+    such elements, or members of another shape, is read a second time.
+    """
+
+    def data(page: Column) -> Column:
+        text = "struct<data: struct<sightings: array<string>, forms: array<string>>>"
+
+        def arrays(raw: Column) -> Column:
+            return F.struct(objects(raw["sightings"]).alias("sightings"), objects(raw["forms"]).alias("forms"))
+
+        each = once(F.from_json(body, text, PARSE_OPTIONS)["data"], arrays)
+        return F.struct(F.when(page["_corrupt_record"].isNull(), page["data"]).otherwise(each).alias("data"))
+
+    return F.when(parses(body), once(F.from_json(body, OBS_PAGE_SCHEMA, PARSE_OPTIONS), data))
 
 
 def page_is_valid(parsed: Column) -> Column:
-    """True when the page is a JSON document.
+    """True when the page is a JSON document."""
+    return parsed.isNotNull()
 
-    A body whose members do not have the expected shape (for instance
-    ``"data": []``) is valid JSON but lands in _corrupt_record; it is re-checked
-    there, so only those rare rows pay a second parse.
-    """
-    corrupt = parsed["_corrupt_record"]
-    return corrupt.isNull() | parses(corrupt)
+
+def form_sightings(text: Column) -> Column:
+    """The sightings of a form, given as JSON text; NULL for elements that are not objects."""
+    whole = as_array_of_maps(text)
+    return F.coalesce(whole, objects(F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})))
 
 
 def explode_sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -81,7 +95,7 @@ def explode_sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",)) ->
         F.transform(
             F.coalesce(F.col("_p.data.forms"), no_sightings),
             lambda f, j: F.transform(
-                F.coalesce(as_array_of_maps(f["sightings"]), no_sightings),
+                F.coalesce(form_sightings(f["sightings"]), no_sightings),
                 lambda s, i: sighting_row(F.lit(True), j, i, s, f),
             ),
         )
@@ -123,7 +137,7 @@ def observer_parts(observers: Column) -> Column:
     )
     return F.transform(
         raw,
-        lambda x: F.struct(x["o"].alias("o"), x["ext"].alias("ext"), dedup_keys(x["mort"]).alias("mort"), x["col"].alias("col")),
+        lambda x: F.struct(x["o"].alias("o"), x["ext"].alias("ext"), dedup_keys(x["mort"]).alias("mort"), dedup_keys(x["col"]).alias("col")),
     )
 
 

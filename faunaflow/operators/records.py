@@ -8,14 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow import spec
-from faunaflow.functions.jsontext import PARSE_OPTIONS, dedup_keys, parses, repaired
+from faunaflow.functions.jsontext import PARSE_OPTIONS, dedup_keys, objects, once, parses, repaired
 
 DIM_PAGE_SCHEMA = "struct<data: array<map<string,string>>, _corrupt_record: string>"
 
 
 def parse_dimension_page(body: Column) -> Column:
-    """Parse a (repaired) dimension body into struct<data: array<map>, _corrupt_record>."""
-    return F.from_json(body, DIM_PAGE_SCHEMA, PARSE_OPTIONS)
+    """Parse a (repaired) dimension body into struct<data: array<map>>; NULL unless it is JSON.
+
+    Elements of data that are not objects become NULL.  Only a page holding such
+    elements is read a second time, element by element.
+    """
+
+    def data(page: Column) -> Column:
+        each = objects(F.from_json(body, "struct<data: array<string>>", PARSE_OPTIONS)["data"])
+        return F.struct(F.when(page["_corrupt_record"].isNull(), page["data"]).otherwise(each).alias("data"))
+
+    return F.when(parses(body), once(F.from_json(body, DIM_PAGE_SCHEMA, PARSE_OPTIONS), data))
 
 
 def dimension_records(pages: DataFrame, carry: Sequence[str] = ("page_id", "table_name"), lower: bool = True) -> DataFrame:
@@ -24,20 +33,19 @@ def dimension_records(pages: DataFrame, carry: Sequence[str] = ("page_id", "tabl
     ``rec`` is the element as an ordered map of member -> text (strings as is,
     numbers and booleans as their JSON text, objects and arrays as compact
     JSON, explicit nulls as NULL values).  Repeated members keep the last
-    value; member names are lower-cased with ``lower``.  Pages that do not
-    parse, or whose data is not an array, give nothing.
+    value; member names are lower-cased with ``lower``, so names that differ
+    only in case are one member.  An element that is not an object has a NULL
+    ``rec``.  Pages that do not parse, or whose data is not an array, give nothing.
     """
     parsed = pages.select(*carry, parse_dimension_page(repaired(F.col("body"))).alias("_p"))
     rows = parsed.select(*carry, F.posexplode(F.col("_p.data")).alias("pos", "rec"))
-    rec = dedup_keys(F.col("rec"))
-    if lower:
-        rec = F.transform_keys(rec, lambda k, v: F.lower(k))
+    rec = dedup_keys(F.col("rec"), lower)
     return rows.select(*carry, F.col("pos").cast("int").alias("pos"), rec.alias("rec"))
 
 
 def dimension_page_valid(parsed: Column) -> Column:
-    corrupt = parsed["_corrupt_record"]
-    return corrupt.isNull() | parses(corrupt)
+    """True when the page is a JSON document."""
+    return parsed.isNotNull()
 
 
 def blank_code_default(rec: Column, members: Sequence[str] = spec.BLANK_CODE_MEMBERS) -> Column:

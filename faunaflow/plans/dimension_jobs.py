@@ -94,7 +94,7 @@ def quarantine_split(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = repaired(F.col("body"))
     # one pass over the document: the top-level member names (NULL unless it is a JSON object)
     keys = F.json_object_keys(body)
-    reason = F.when(keys.isNull() & ~parses(body), F.lit("unparseable")).when(
+    reason = F.when(~parses(body), F.lit("unparseable")).when(
         ~F.coalesce(F.array_contains(keys, "data"), F.lit(False)), F.lit("no_data")
     )
     tagged = pages.withColumn("reason", reason)
@@ -243,9 +243,9 @@ def _rejects(values: DataFrame, schema: DataFrame) -> DataFrame:
 def _cast_value(v: Column, t: str) -> Column:
     if t == "string":
         return v
-    if t == "timestamp":
-        return F.when(v.rlike(vt.ISO_WITH_OFFSET), F.try_to_timestamp(v))
-    return F.when(v != "", v.try_cast(t))
+    cast = F.try_to_timestamp(v) if t == "timestamp" else v.try_cast(t)
+    # a value that the rejects table lists is stored as NULL
+    return F.when((v != "") & vt.fits(v, F.lit(t)), cast)
 
 
 def schema_apply_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ class Warehouse:
 
         ``copies``: 'last' (the restarted run's copy), 'first', or 'all'.
         """
-        snap = snapshot or self.latest
+        snap = self.latest if snapshot is None else snapshot
         sel = P.select_pages(self.all_pages, snap, tables, exclude)
         kept = sel if copies == "all" else P.drop_pages(sel, *self._extra_copies(snap, copies))
         return P.spread_for_parsing(kept, sel)

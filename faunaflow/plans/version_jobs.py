@@ -42,7 +42,7 @@ def current_rows(w: Warehouse, snapshot: str | None) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting id classified as added, removed, changed or unchanged between two downloads."""
     w = Warehouse(spark, data_dir)
-    old = current_rows(w, w.previous).alias("o")
+    old = current_rows(w, w.previous or "").alias("o")
     new = current_rows(w, w.latest).alias("n")
     j = old.join(new, F.col("o.id") == F.col("n.id"), "full_outer")
     same = F.lit(True)
@@ -79,7 +79,7 @@ def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     root = new_output_dir(spark, "observations_upsert")
-    target_path = tables.overwrite(shaped(current_rows(w, w.previous), "previous"), f"{root}/v1")
+    target_path = tables.overwrite(shaped(current_rows(w, w.previous or ""), "previous"), f"{root}/v1")
     source = shaped(current_rows(w, w.latest), "latest")
     merged_path = tables.overwrite(upsert(spark.read.parquet(target_path), source, "id_sighting"), f"{root}/v2")
     return spark.read.parquet(merged_path)
