@@ -70,7 +70,7 @@ class Warehouse:
         snap = self.latest if snapshot is None else snapshot
         sel = P.select_pages(self.all_pages, snap, tables, exclude)
         kept = sel if copies == "all" else P.drop_pages(sel, *self._extra_copies(snap, copies))
-        return P.spread_for_parsing(kept, sel)
+        return P.spread_for_parsing(kept)
 
     def _extra_copies(self, snapshot: str, keep: str) -> tuple[DataFrame, int]:
         """Page ids of the copies to drop in one snapshot, and their number (counted once)."""

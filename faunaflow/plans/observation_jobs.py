@@ -256,7 +256,7 @@ def hidden_exposure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where((F.col("n_hidden") > 0) | (F.col("n_admin_hidden") > 0))
 
 
-def _with_species_name(w: Warehouse, agg: DataFrame) -> DataFrame:
+def with_species_name(w: Warehouse, agg: DataFrame) -> DataFrame:
     """``agg`` (grouped on the view's species_id) with the species' French name.
 
     The name is a function of species_id in the view, so the observations are
@@ -276,7 +276,7 @@ def species_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("count").cast("bigint")).alias("n_individuals"),
         F.countDistinct("observer_name").alias("n_observers"),
     )
-    return _with_species_name(w, agg).select(
+    return with_species_name(w, agg).select(
         "species_id", "date_year", "n_sightings", "n_individuals", "n_observers", "french_name"
     )
 
@@ -542,7 +542,7 @@ def species_municipality_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_sightings"),
         F.sum(F.col("count").cast("bigint")).alias("n_individuals"),
     )
-    return _with_species_name(w, agg).select(
+    return with_species_name(w, agg).select(
         "insee", "municipality", "species_id", "date_year", "french_name", "n_sightings", "n_individuals"
     )
 

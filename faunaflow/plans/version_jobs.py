@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faunaflow.functions.timeparts import instant
@@ -85,25 +85,30 @@ def observations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(merged_path)
 
 
-def sighting_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per sighting id of the latest download, with its number of copies."""
-    w = Warehouse(spark, data_dir)
+def latest_versions(sightings: DataFrame, **columns: Column) -> DataFrame:
+    """``id_sighting``, the given columns of its current row, and ``n_copies``.
+
+    The current row has the greatest update_date, insert_date and page_id, then the smallest
+    position.  Sightings without an integer id are left out.
+    """
     m = F.col("m")
-    s = w.sightings().select(
+    rows = sightings.select(
         m["id_sighting"].try_cast("bigint").alias("id_sighting"),
-        "page_id",
-        "in_form",
-        "form_pos",
-        "pos",
-        m["count"].try_cast("int").alias("count"),
-        instant(m["update_date"]).alias("update_date"),
-        instant(m["insert_date"]).alias("insert_date"),
-    ).where(F.col("id_sighting").isNotNull())
-    # greatest update_date, insert_date, page_id; then the smallest position
-    rank = F.struct(
-        "update_date", "insert_date", "page_id", (~F.col("in_form")).alias("_alone"), (-F.col("form_pos")).alias("_f"), (-F.col("pos")).alias("_p")
+        F.struct(
+            instant(m["update_date"]), instant(m["insert_date"]), "page_id", ~F.col("in_form"), -F.col("form_pos"), -F.col("pos")
+        ).alias("rank"),
+        F.struct(*(c.alias(name) for name, c in columns.items())).alias("r"),
     )
-    agg = s.groupBy("id_sighting").agg(
-        F.max_by(F.struct("page_id", "count", "update_date"), rank).alias("r"), F.count(F.lit(1)).alias("n_copies")
+    current = rows.where("id_sighting is not null").groupBy("id_sighting").agg(F.max_by("r", "rank").alias("r"), F.count("*").alias("n_copies"))
+    return current.select("id_sighting", "r.*", "n_copies")
+
+
+def sighting_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per sighting id of the latest download, with its number of copies."""
+    m = F.col("m")
+    return latest_versions(
+        Warehouse(spark, data_dir).sightings(),
+        page_id=F.col("page_id"),
+        count=m["count"].try_cast("int"),
+        update_date=instant(m["update_date"]),
     )
-    return agg.select("id_sighting", "r.page_id", "r.count", "r.update_date", "n_copies")

@@ -101,17 +101,18 @@ def drop_pages(pages: DataFrame, page_ids: DataFrame, n_ids: int) -> DataFrame:
     return pages.join(side, "page_id", "left_anti")
 
 
-def spread_for_parsing(pages: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Hash-distribute pages on page_id when the scan gives fewer tasks than the cluster has cores.
+# Number of partitions that pages are dealt to before decoding; unset, they are decoded as scanned.
+PARTITIONS_CONF = "faunaflow.pages.partitions"
 
-    Decoding JSON is the costly part of every load and runs where the pages
-    are.  A large input already arrives in many splits and is left as it is;
-    a few large row groups would otherwise leave most cores idle.
+
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Deal pages to ``faunaflow.pages.partitions`` tasks when the session sets it.
+
+    Decoding JSON is the costly part of every load and runs where the pages are.  The setting
+    helps with files of few, large row groups; it shuffles the page bodies.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if scanned.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+    n = pages.sparkSession.conf.get(PARTITIONS_CONF, None)
+    return pages.repartition(int(n), "page_id") if n else pages
 
 
 def page_range(pages: DataFrame, snapshot: str, table_name: str, min_page: int = 1, max_page: int | None = None) -> DataFrame:

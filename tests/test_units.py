@@ -171,3 +171,11 @@ def test_package_is_staged_only_in_a_writable_shared_folder(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_transport_masks_encoded_passwords():
+    # made up for the test
+    t = api.HttpTransport("https://example.org", "a@example.org", "p /w+1")
+    assert "***" in t.mask(t.url("species", 1, None))
+    for shown in ("p /w+1", "p+%2Fw%2B1", "p%20/w%2B1", "p%20%2Fw%2B1"):
+        assert t.mask(f"failed: {shown}") == "failed: ***"
