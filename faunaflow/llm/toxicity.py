@@ -19,20 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faunaflow.llm.common import session_of, stored, texts_by_volume, word_hashes
+from faunaflow.llm.common import lowest_linked, mix, session_of, shingle_hashes, stored, texts_by_volume, word_hashes
 from faunaflow.operators.joins import broadcast_if_small
 
 EXAMPLES = 20_000  # labelled documents that the classifier is fitted on, at most
-MOST_TERMS = 4096
+MOST_TERMS = 16_384
 STARTS = (4, 5, 6)
 NEIGHBOURS = 15
 BLOCK = 64
 LEAST_Z = 6.0
-LEAST_SHARE = 0.025  # of toxic examples that hold a term; rarer terms come from single sources and their copies
+SUPPORT = 5  # toxic examples that hold a term at least, near copies counted once
+COPY_BANDS, BAND_ROWS = 16, 5  # examples that share 80 % of their five-word shingles agree in a band in 99.8 % of cases
 PRIOR_VOTES = 0.5  # similarity that the rate among all examples counts for in a vote
 
 # words end at every ASCII character that is neither a letter nor a digit
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_SEEDS = mix(np.arange(1, COPY_BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _document_terms(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -46,18 +48,48 @@ def _document_terms(texts: pa.Array) -> Iterator[np.ndarray]:
             yield terms[:, cuts[i] : cuts[i + 1]].ravel()
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Examples to the number of toxic and other ones that hold each term, summed over the batch."""
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Examples to the number of them that hold each term, summed over the batch."""
     for whole in batches:
         for first in range(0, len(whole), 1000):  # bounds the terms held at once
-            b = whole.slice(first, 1000)
-            toxic = b.column("toxic").to_numpy()
-            each = [np.unique(t) for t in _document_terms(b.column("text"))]
-            terms, place = np.unique(np.concatenate(each), return_inverse=True)
-            label = np.repeat(toxic, [len(t) for t in each])
-            n = np.bincount(place, minlength=len(terms))
-            hits = np.bincount(place, label, minlength=len(terms)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(hits), pa.array(n - hits)], names=["term", "toxic", "other"])
+            each = [np.unique(t) for t in _document_terms(whole.slice(first, 1000).column("text"))]
+            terms, n = np.unique(np.concatenate(each), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], names=["term", "n"])
+
+
+def _copy_keys(terms: np.ndarray, bands: int = COPY_BANDS) -> np.ndarray:
+    """One hash for each band of a text's smallest shingles; near copies agree in some band."""
+    shingles = shingle_hashes(terms[: len(terms) // (1 + len(STARTS))], 5)
+    low = np.array([(shingles * seed).min() for seed in _SEEDS[: bands * BAND_ROWS]]).reshape(bands, BAND_ROWS)
+    return np.array([shingle_hashes(band, BAND_ROWS)[0] for band in low])
+
+
+def _example_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in batches:
+        keys = [_copy_keys(t).view(np.int64) for t in _document_terms(b.column("text")) if len(t)]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.list_(pa.int64()))], names=["keys"])
+
+
+def _copy_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted first keys of all examples, and the group of near copies that each belongs to."""
+    _, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    group = lowest_linked(len(keys), np.repeat(np.arange(len(keys)), COPY_BANDS), first[place.ravel()] // COPY_BANDS)
+    names, at = np.unique(keys[:, 0], return_index=True)
+    return names, group[at]
+
+
+def _term_groups(names: np.ndarray, group: np.ndarray):
+    """Examples to each term with the groups of near copies that hold it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for terms in _document_terms(b.column("text")):
+                if len(terms):
+                    held = np.unique(terms).view(np.int64)
+                    own = group[np.searchsorted(names, _copy_keys(terms, 1).view(np.int64)[0])]
+                    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), own))], names=["term", "group"])
+
+    return run
 
 
 def _known(terms: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,11 +181,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     one = F.min_by(F.struct("doc_id", "text"), "doc_id")
     examples = stored(rows.groupBy(F.xxhash64("text"), "toxic").agg(one.alias("row")).select("row.*", "toxic"), "toxic-examples")
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = examples.mapInArrow(_class_counts, "term long, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    hits, sources = _independent_counts(examples.where("toxic = 1").select("text"))
+    others = examples.where("toxic = 0").select("text").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("other"))
+    counts = hits.where(F.col("toxic") >= SUPPORT).join(others, "term", "left").fillna(0, ["other"])
     # terms that toxic examples hold more often than chance allows
-    a, b, m = F.col("toxic") / max(1, toxic), F.col("other") / max(1, n - toxic), (F.col("toxic") + F.col("other")) / max(1, n)
-    z = (a - b) / F.sqrt(m * (1 - m) * (1 / max(1, toxic) + 1 / max(1, n - toxic)) + 1e-12)
-    marked = counts.where((F.col("toxic") >= max(3, LEAST_SHARE * toxic)) & (z >= min(LEAST_Z, math.sqrt(n) / 3)) & (a >= 4 * b))
+    every = max(1, sources + n - toxic)
+    a, b, m = F.col("toxic") / max(1, sources), F.col("other") / max(1, n - toxic), (F.col("toxic") + F.col("other")) / every
+    z = (a - b) / F.sqrt(m * (1 - m) * (1 / max(1, sources) + 1 / max(1, n - toxic)) + 1e-12)
+    marked = counts.where((z >= min(LEAST_Z, math.sqrt(n) / 3)) & (a >= 4 * b))
     vocabulary = np.sort(np.array([r[0] for r in marked.orderBy(z.desc(), "term").limit(MOST_TERMS).select("term").collect()], np.int64).view(np.uint64))
     frequency = np.ones(len(vocabulary))
     total = docs.count()
@@ -176,6 +211,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     return model
 
 
+def _independent_counts(examples: DataFrame) -> tuple[DataFrame, int]:
+    """``term, toxic``: how many examples hold each term, and how many there are; near copies count once.
+
+    A rare word of one text would otherwise mark toxicity because the text was copied.
+    """
+    keys = examples.mapInArrow(_example_keys, "keys array<long>").toArrow().column("keys").combine_chunks()
+    names, group = _copy_groups(keys.flatten().to_numpy().reshape(-1, COPY_BANDS))
+    held = examples.mapInArrow(_term_groups(names, group), "term long, group long").distinct()
+    return held.groupBy("term").agg(F.count("*").alias("toxic")), len(np.unique(group))
+
+
 def _example_vectors(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

@@ -72,6 +72,22 @@ def test_toxicity_of_held_out_examples(spark):
     assert toxicity.score(docs, nothing).where("score >= 0.7").count() == 0
 
 
+def test_rare_insults_count_but_words_of_one_copied_text_do_not(spark):
+    # harmless invented words stand for insults: each is in 8 of 800 toxic examples
+    insults = [f"{a}{b}grumpler" for a in "bcdfghjklm" for b in "aeiouywxzq"]
+    rows = [(i, f"note {i} about item {i * 7} says you {insults[i % 100]} again", 1) for i in range(800)]
+    rows += [(i, f"note {i} about item {i * 7} says you friend again", 0) for i in range(800, 8000)]
+    # one made-up toxic text with a harmless rare word, copied with small changes
+    long_text = " ".join(f"w{k}" for k in range(200))
+    rows += [(i, f"{long_text} pebblestone {i}", 1) for i in range(8000, 8030)]
+    new = [(9000 + k, f"hello {w}") for k, w in enumerate(insults)] + [(9500, "a pebblestone")]
+    docs = spark.createDataFrame([r[:2] for r in rows] + new, DOCS)
+    model = toxicity.fit(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    scored = {r.doc_id: r.score for r in toxicity.score(docs.where("doc_id >= 9000"), model).select("row.doc_id", "score").collect()}
+    assert all(scored[9000 + k] >= 0.7 for k in range(100))
+    assert scored[9500] < 0.7
+
+
 def test_pieces_equal_the_model_and_decode_exactly(spark):
     model = piece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     codec = piece_codec.codec_of(model)
