@@ -4,7 +4,8 @@ A rotation is learned that turns vectors into balanced bits (iterative quantisat
 code is cut into substrings, one table for each; vectors whose substring agrees in any
 table meet in a bucket and are compared there by their original values.  The substrings
 lengthen with the number of vectors, so buckets stay small, and the number of tables
-follows from the wanted recall.
+follows from the wanted recall.  Vectors that share a common direction lie at wider angles
+once their mean is taken off; they get more tables, then shorter substrings.
 
 Equal vectors are one node with a count.  Large buckets are compared block by block.  A
 bucket returns link counts and a spanning set of links, never its pairs.
@@ -25,6 +26,7 @@ from faunaflow.llm.topk_search import usable
 
 SAMPLE_ROWS = 20_000  # vectors that the rotations are learned from; all vectors are encoded and compared
 MISSED = 0.0005  # wanted share of missed links at the threshold
+MOST_TABLES = 64  # where more would be needed, substrings are shortened instead
 BUCKET_ROWS = 1024
 
 
@@ -39,6 +41,21 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return axes.T @ rotation
 
 
+def _layout(centred: np.ndarray, least: float, bits: int) -> tuple[int, int]:
+    """Bits of a substring, at most ``bits``, and tables that miss few enough links at the threshold.
+
+    Taking off the mean keeps the distance of two vectors but shortens them, which widens
+    their angle; the expected misses are averaged over the lengths in the sample.
+    """
+    squares = np.maximum((centred * centred).sum(axis=1), 1e-12)
+    same = 1 - np.arccos(np.clip(1 - (1 - least) / squares, -1, 1)) / math.pi
+    for b in range(bits, 0, -1):
+        for tables in range(1, MOST_TABLES + 1):
+            if ((1 - same**b) ** tables).mean() <= MISSED:
+                return b, tables
+    return 0, 1  # one bucket for all
+
+
 def _unit(column: pa.Array, width: int) -> np.ndarray:
     """Vectors of unit length in double precision; shorter ones are padded with zeros."""
     sizes = np.diff(column.offsets.to_numpy())
@@ -121,12 +138,11 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     share = max(1, n // SAMPLE_ROWS)
     sample = nodes.where(F.pmod(F.xxhash64("embedding"), F.lit(share)) == 0).select("embedding").limit(2 * SAMPLE_ROWS).toArrow()
     bits = min(48, max(8, math.ceil(math.log2(n))))
-    same = (1 - math.acos(least) / math.pi) ** bits
-    tables = math.ceil(math.log(MISSED) / math.log(1 - same))
     known = _unit(sample.column("embedding").combine_chunks(), width) if len(sample) else np.zeros((1, width))
     mean = known.mean(axis=0)
+    bits, tables = _layout(known - mean, least, bits)
     projections, seed = [], 0
-    while sum(p.shape[1] for p in projections) < bits * tables:
+    while not projections or sum(p.shape[1] for p in projections) < bits * tables:
         projections.append(learn_rotation(known - mean, seed))
         seed += 1
     schema = "node long, label string, copies long, embedding array<float>, codes array<long>"
