@@ -43,6 +43,25 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "MIT"), (2, "Apache-2.0")}
 
 
+def test_licenses_by_usual_wordings_and_versions(spark):
+    notices = {
+        "Distributed under the MIT License": "MIT",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL-2.1",
+        "covered by the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "available under the ISC license": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "licensed under the GNU General Public License": "GPL",
+    }
+    rows = [(i, f"some words before {text} and {i} words after") for i, text in enumerate(notices)]
+    # a notice of one shingle is found wherever it stands
+    rows += [(100 + i, f"a{i} b{i} c{i} d{i} e{i} Released under the MIT License f{i} g{i} h{i} k{i} l{i}") for i in range(1000)]
+    got = license_scan.scan(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [*enumerate(notices.values()), *((100 + i, "MIT") for i in range(1000))]
+
+
 def test_shortages_go_to_siblings_first(spark):
     sources = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "z", 1000)], "domain string, source string, tokens long")
     even = {"domain": {"a": 1.0, "b": 1.0}, "source": {"x": 1.0, "y": 1.0, "z": 1.0}}
