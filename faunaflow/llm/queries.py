@@ -1,4 +1,4 @@
-"""Jobs over the tables ``documents``, ``embeddings``, ``pages`` and ``labels`` of a data folder.
+"""Jobs over the tables ``documents``, ``embeddings``, ``pages``, ``conversations`` and ``labels`` of a data folder.
 
 Each takes ``(spark, data_dir)``, applies one operator to a whole table and returns its
 result as plain columns.
@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faunaflow.llm import embedding_dedup, html_text, license_scan, minhash_dedup, personal_data, piece_codec, sharding, source_mixing, topk_search, toxicity
+from faunaflow.llm import (
+    embedding_dedup, fill_in_middle, html_text, license_scan, minhash_dedup, personal_data, piece_codec, prefix_trie, quality, sharding,
+    source_mixing, topk_search, toxicity,
+)
+from faunaflow.llm.common import stored
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 SHARDS = 16
 
 
@@ -72,8 +77,9 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), 0.98)
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+def _held_out(parts: int = 3, part: int = 1) -> Column:
+    """True for the documents of one of ``parts`` parts by id; false without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~_held_out())))
     scored = scored.select("row.doc_id", "score", "evidence")
-    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +98,23 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their two-word shingles."""
     return minhash_dedup.near_duplicates(_table(spark, data_dir, "documents"), words=2, percent=80)
+
+
+def documents_with_middle_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    return fill_in_middle.digests(fill_in_middle.rearranged(_table(spark, data_dir, "documents")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document; a fifth of the labels is held out to measure it."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    measured = stored(docs.select("doc_id", quality.statistics(F.col("text")).alias("stats")), "text-statistics")
+    held_out = _held_out(5, 0)
+    score = quality.fit(measured, labels.where(~held_out)).score(F.col("stats"))
+    return measured.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with what reading shared ones once would save."""
+    convs = prefix_trie.conversations(_table(spark, data_dir, "conversations"))
+    return prefix_trie.trie(prefix_trie.with_shared_openings(convs))
