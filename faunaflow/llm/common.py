@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,13 +90,14 @@ def texts_by_volume(texts: pa.Array, most: int = 1 << 18) -> Iterator[tuple[int,
     Yields first row, last row (exclusive), the bytes with a line feed after each text, and
     the offset where each text starts.  Null counts as empty.
     """
-    rows = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-    ends = np.cumsum([len(t) + 1 for t in rows])
+    texts = texts.cast(pa.binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     first = 0
-    while first < len(rows):
+    while first < len(texts):
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
-        joined = np.frombuffer(b"\n".join(rows[first:last]) + b"\n", np.uint8)
+        rows = (t or b"" for t in texts.slice(first, last - first).to_pylist())
+        joined = np.frombuffer(b"\n".join(rows) + b"\n", np.uint8)
         yield first, last, joined, np.append(0, ends[first : last - 1] - before)
         first = last
 

@@ -8,9 +8,10 @@ bit sketches; larger ones branch again, and those still large at the last level
 compared block by block.  Independent trees are repeated until a pair at the threshold is
 found with the wanted probability.
 
-Sketches only propose groups.  Links are confirmed on the full shingle sets, first between
-each group's smallest member and the others, then exhaustively for the members that this
-leaves unlinked, so no group needs all its pairs compared or stored.
+Sketches only propose groups.  Links are confirmed on the full shingle sets.  A group that
+fits one cell is joined up there.  A larger one is dealt to cells that share a few members,
+which mostly joins it up; only members still apart from the rest then meet all others.  A
+cell returns no more links than it has sets.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ from faunaflow.llm.common import connected_components, lowest_linked, mix, sessi
 from faunaflow.operators.joins import broadcast_if_small
 
 FIRST_LEVEL, LAST_LEVEL = 3, 6
-TREES = 10  # a pair of similarity 0.8 meets in a first-level node of one tree at least in 99.9 % of cases
+# a pair of similarity 0.8 meets in one tree at least in 99.9 % of cases: in 10 trees down to
+# the first level, and in 23 trees down to the last, for sets in nodes too large to compare
+FIRST_TREES, TREES = 10, 23
 SKETCH_WORDS = 4
 NODE_ROWS = 512
+SHARED_MEMBERS = 8
 SKETCH_SLACK = 0.13  # 3.5 standard deviations of a 256-bit estimate at similarity 0.8
 
 _SEEDS = mix(np.arange(1, TREES * LAST_LEVEL + SKETCH_WORDS * 64 + 1, dtype=np.uint64)) | np.uint64(1)
@@ -115,8 +119,11 @@ def _alike(least: float):
 def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
     """Links ``a``, ``b`` between sets that meet in a node of a tree and have like sketches."""
     sketches = sets.select("node", "n_shingles", *(f"sketch_{k}" for k in range(SKETCH_WORDS)))
-    rows = sets.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "chosen")
-    found = None
+
+    def in_trees(nodes: DataFrame, trees: int) -> DataFrame:
+        return nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "chosen")
+
+    rows, found = in_trees(sets, FIRST_TREES), None
     for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
         path = [F.element_at("chosen", F.col("tree") * LAST_LEVEL + k + 1) for k in range(level)]
         placed = rows.select("node", "tree", F.xxhash64("tree", *path).alias("cell"))
@@ -134,7 +141,8 @@ def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
         found = links if found is None else found.union(links)
         if level == LAST_LEVEL or large.isEmpty():
             return found
-        rows = large.select("node", "tree").join(sets.select("node", "chosen"), "node")
+        own = sets.select("node", "chosen")
+        rows = in_trees(large.select("node").distinct().join(own, "node"), TREES) if level == FIRST_LEVEL else large.select("node", "tree").join(own, "node")
     return found
 
 
@@ -160,33 +168,34 @@ def _unsigned(column) -> list[np.ndarray]:
     return [v.values.to_numpy().view(np.uint64) for v in column]
 
 
-def _share(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """Sizes of the intersection and union of two sorted sets."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = np.searchsorted(b, a)
-    both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-    return both, len(a) + len(b) - both
+def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two sets share, by matrix products over blocks of shingles."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[place]
+    order = np.argsort(column, kind="stable")[(column < 0).sum() :]
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        lo, hi = np.searchsorted(column, (first, first + 4096))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[lo:hi], column[lo:hi] - first] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
 
 
-def _confirm_rest(percent: int):
-    """Cells of unlinked sets and members of their group to links confirmed on the full sets."""
+def _join_cells(percent: int):
+    """Cells of full sets to links that join up those connected by true links; a spanning set per cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_runs(batches, "cell", 1024):
-            cell, node, rest = (t.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "node", "rest"))
-            sets = _unsigned(t.column("shingles"))
-            size = np.array([len(s) for s in sets])
-            a, b = [], []
-            for i in np.flatnonzero(rest):
-                lo, hi = np.searchsorted(cell, cell[i], "left"), np.searchsorted(cell, cell[i], "right")
-                for j in range(lo, hi):
-                    if (j > i or not rest[j]) and 100 * min(size[i], size[j]) >= percent * max(size[i], size[j]):
-                        both, union = _share(sets[i], sets[j])
-                        if 100 * both >= percent * union and node[i] != node[j]:
-                            a.append(node[i])
-                            b.append(node[j])
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            cell, node, sets = t.column("cell").to_numpy(), t.column("node").to_numpy(), _unsigned(t.column("shingles"))
+            edges = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] - 1 if len(cell) else 0)), len(cell))
+            for lo, hi in zip(edges[:-1], edges[1:]):
+                both, size = _common_counts(sets[lo:hi]), np.array([len(s) for s in sets[lo:hi]])
+                label = lowest_linked(hi - lo, *np.nonzero(100 * both >= percent * (size[:, None] + size - both)))
+                linked = np.flatnonzero(label != np.arange(hi - lo))
+                yield pa.RecordBatch.from_arrays([pa.array(node[lo:hi][linked]), pa.array(node[lo:hi][label[linked]])], names=["a", "b"])
 
     return run
 
@@ -232,27 +241,37 @@ def _confirmed(texts: DataFrame, sets: DataFrame, groups: DataFrame, words: int,
     wanted = broadcast_if_small(groups.join(sets, "node").select("node", "grp", "key_1", "first_doc"))
     chosen = texts.join(wanted, texts.doc_id.eqNullSafe(wanted.first_doc)).select("node", "grp", "key_1", "text")
     full = stored(chosen.mapInArrow(_exact(words), "node long, grp long, shingles array<long>").dropDuplicates(["node"]), "full-sets")
-    centres = full.where("node = grp").select("grp", F.col("shingles").alias("centre"))
-    both = F.size(F.array_intersect("shingles", "centre"))
-    linked = 100 * both >= percent * (F.size("shingles") + F.size("centre") - both)
-    tried = stored(full.where("node <> grp").join(centres, "grp").select("node", "grp", linked.alias("linked")), "tried")
-    star = tried.where("linked").select(F.col("node").alias("a"), F.col("grp").alias("b"))
-    rest = tried.where("not linked").select("node", "grp")
-    # a set not linked with the centre meets every member of its group, in cells of two blocks
-    sizes = groups.groupBy("grp").agg(F.count("*").alias("members"))
-    open_groups = rest.groupBy("grp").agg(F.count("*").alias("open")).join(sizes, "grp")
+    sized = full.join(groups.groupBy("grp").agg(F.count("*").alias("members")), "grp")
+    cells = F.ceil(F.col("members") / NODE_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("node"), cells).cast("int")
+    # a few members of a large group are in all its cells
+    shared = (cells > 1) & (F.pmod(F.xxhash64("node", F.lit("shared")), F.col("members")) < SHARED_MEMBERS)
+    dealt = F.explode(F.when(shared, F.sequence(F.lit(0), cells - 1)).otherwise(F.array(own)))
+    links = _linked_in_cells(sized.select("grp", dealt.alias("own"), "node", "shingles"), ["grp", "own"], percent)
+    large = sized.where(F.col("members") > NODE_ROWS)
+    if large.isEmpty():
+        return links
+    links = stored(links, "cell-links")
+    parts = connected_components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
+    large = large.join(parts.select(F.col("id").alias("node"), F.col("component_id").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
+    large = stored(large.select("grp", "node", "part", "members", "shingles"), "large-groups")
+    most = large.groupBy("grp", "part").agg(F.count("*").alias("n")).groupBy("grp").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("n"))
+    most = most.where(F.col("all") > F.col("n")).select("grp", "main", (F.col("all") - F.col("n")).alias("apart"))
+    apart = large.join(most, "grp")
     block = NODE_ROWS // 2
 
-
     def spread(n: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.ceil(F.col(n) / block)).cast("long")
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(n) / block).cast("long") - 1))
 
-    joined = full.join(open_groups, "grp")
-    mine = joined.join(rest.select("node"), "node", "left_semi").select("node", "shingles", "grp", spread("open").alias("i"), every("members").alias("j"), F.lit(True).alias("rest"))
-    all_members = joined.select("node", "shingles", "grp", every("open").alias("i"), spread("members").alias("j"), F.lit(False).alias("rest"))
-    cells = mine.union(all_members).select(F.xxhash64("grp", "i", "j").alias("cell"), "node", "rest", "shingles")
-    more = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_confirm_rest(percent), "a long, b long")
-    return star.union(more)
+    # each set that is apart meets every member of its group, in cells of two blocks
+    mine = apart.where("part <> main").select("grp", spread("apart").alias("i"), every("members").alias("j"), "node", "shingles")
+    others = apart.select("grp", every("apart").alias("i"), spread("members").alias("j"), "node", "shingles")
+    return links.union(_linked_in_cells(mine.union(others), ["grp", "i", "j"], percent))
+
+
+def _linked_in_cells(rows: DataFrame, cell: list[str], percent: int) -> DataFrame:
+    cells = rows.select(F.xxhash64(*cell).alias("cell"), "node", "shingles")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_join_cells(percent), "a long, b long")

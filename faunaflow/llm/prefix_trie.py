@@ -114,7 +114,7 @@ def _common(a: Column, b: Column) -> Column:
 
 def _contained(paths: DataFrame, most: int) -> DataFrame:
     """Every path with its container ``head`` and ``inner``, the depth from which the container holds whole subtrees."""
-    rest, placed = paths.withColumn("head", F.lit(b"")).withColumn("inner", F.lit(0)), []
+    rest, placed = paths, []
     while True:
         sizes = rest.groupBy("head").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).where(F.col("n") > most)
         large = stored(sizes.select("head", (_common(F.col("low"), F.col("high")) + 1).alias("fork")), "large-containers")
@@ -213,7 +213,8 @@ def trie(convs: DataFrame, container_paths: int = CONTAINER_PATHS) -> DataFrame:
     conversations give no rows.
     """
     session_of(convs)
-    paths = stored(_paths(convs), "conversation-paths")
+    # at first all paths lie in the container of the root
+    paths = stored(_paths(convs).select("*", F.lit(b"").alias("head"), F.lit(0).alias("inner")), "conversation-paths")
     placed = _contained(paths, container_paths)
     swept = placed.repartition("head").sortWithinPartitions("head", "path").mapInArrow(_sweep, f"{NODE}, above binary, above_words array<long>")
     swept = stored(swept, "trie-nodes")
