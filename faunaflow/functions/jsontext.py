@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from faunaflow import spec
 
-# Options for every from_json call: strict JSON (no single quotes).
-PARSE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Options for every from_json call: strict JSON.
+PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def repaired(body: Column) -> Column:
@@ -28,12 +28,28 @@ def repair_count(body: Column) -> Column:
 def parses(text: Column) -> Column:
     """True when the text is exactly one JSON document, with nothing after it.
 
-    The text is read as the only element of an array: cut-off documents, single
-    quotes and trailing text do not give one element.  Repeated members are
-    allowed, as in any JSON decoder.
+    The text is read as the first of two array elements, of which the second is known:
+    cut-off documents, trailing text and further documents do not give these two.  Repeated
+    members are allowed, as in any JSON decoder.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(alone) == 1, F.lit(False))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", PARSE_OPTIONS)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == "end"), F.lit(False))
+
+
+def page_data(text: Column, data_type: str) -> Column:
+    """The ``data`` member of a JSON document as struct(data); NULL unless the text is JSON.
+
+    One pass reads the data and shows that nothing follows the document.  Only documents that
+    are no objects are read again.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"page"}]')), f"array<struct<data: {data_type}, _end: string>>", PARSE_OPTIONS)
+
+    def data(pages: Column) -> Column:
+        complete = (F.size(pages) == 2) & (F.get(pages, F.lit(1))["_end"] == "page")
+        none = F.lit(None).cast(data_type)
+        return F.when(complete, F.struct(F.get(pages, F.lit(0))["data"].alias("data"))).when(parses(text), F.struct(none.alias("data")))
+
+    return once(both, data)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -72,12 +88,18 @@ def dedup_keys(m: Column, lower: bool = False) -> Column:
 
 def as_map(text: Column) -> Column:
     """Parse a JSON object text into an ordered map of member -> text."""
-    return F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.from_json(text, "map<string,string>", PARSE_OPTIONS)
+
+
+def elements(text: Column) -> Column:
+    """Parse a JSON array into ordered maps; NULL for elements that are not objects."""
+    whole = F.from_json(text, "array<map<string,string>>", PARSE_OPTIONS)
+    return F.coalesce(whole, objects(F.from_json(text, "array<string>", PARSE_OPTIONS)))
 
 
 def as_array_of_maps(text: Column) -> Column:
-    """Parse a JSON array of objects into an array of ordered maps."""
-    return F.from_json(text, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    """Parse a JSON array into the ordered maps of its objects; other elements are left out."""
+    return F.filter(elements(text), lambda e: e.isNotNull())
 
 
 def int_text(c: Column) -> Column:

@@ -21,14 +21,10 @@ from pyspark.sql import functions as F
 
 from faunaflow import spec
 from faunaflow.functions import geo, render
-from faunaflow.functions.jsontext import PARSE_OPTIONS, as_array_of_maps, as_map, dedup_keys, member, objects, once, parses, repaired
+from faunaflow.functions.jsontext import PARSE_OPTIONS, as_array_of_maps, as_map, dedup_keys, elements, member, objects, once, page_data, repaired
 from faunaflow.functions.text import sanitize
 from faunaflow.functions.timeparts import instant, local_year
 
-OBS_PAGE_SCHEMA = (
-    "struct<data: struct<sightings: array<map<string,string>>, forms: array<map<string,string>>>,"
-    " _corrupt_record: string>"
-)
 STRING_MAP = "map<string,string>"
 POSITION = ("page_id", "in_form", "form_pos", "pos")
 
@@ -41,19 +37,17 @@ def parse_observation_page(body: Column) -> Column:
     """Parse a (repaired) observation body into struct<data>; NULL unless it is JSON.
 
     Sightings and forms that are not objects become NULL.  Only a page holding
-    such elements, or members of another shape, is read a second time.
+    such elements, or lacking one of the two arrays, is read a second time.
     """
 
     def data(page: Column) -> Column:
-        text = "struct<data: struct<sightings: array<string>, forms: array<string>>>"
+        def array(name: str) -> Column:
+            each = objects(F.from_json(body, f"struct<data: struct<{name}: array<string>>>", PARSE_OPTIONS)["data"][name])
+            return F.coalesce(page["data"][name], F.when(F.contains(body, F.lit(f'"{name}"')), each)).alias(name)
 
-        def arrays(raw: Column) -> Column:
-            return F.struct(objects(raw["sightings"]).alias("sightings"), objects(raw["forms"]).alias("forms"))
+        return F.when(page.isNotNull(), F.struct(F.struct(array("sightings"), array("forms")).alias("data")))
 
-        each = once(F.from_json(body, text, PARSE_OPTIONS)["data"], arrays)
-        return F.struct(F.when(page["_corrupt_record"].isNull(), page["data"]).otherwise(each).alias("data"))
-
-    return F.when(parses(body), once(F.from_json(body, OBS_PAGE_SCHEMA, PARSE_OPTIONS), data))
+    return once(page_data(body, "struct<sightings: array<map<string,string>>, forms: array<map<string,string>>>"), data)
 
 
 def page_is_valid(parsed: Column) -> Column:
@@ -61,12 +55,6 @@ def page_is_valid(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
-def form_sightings(text: Column) -> Column:
-    """The sightings of a form, given as JSON text; NULL for elements that are not objects."""
-    whole = as_array_of_maps(text)
-    return F.coalesce(whole, objects(F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})))
-
-
 def explode_sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per sighting of the observation pages (stand-alone and in forms).
 
@@ -95,7 +83,7 @@ def explode_sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",)) ->
         F.transform(
             F.coalesce(F.col("_p.data.forms"), no_sightings),
             lambda f, j: F.transform(
-                F.coalesce(form_sightings(f["sightings"]), no_sightings),
+                F.coalesce(elements(f["sightings"]), no_sightings),
                 lambda s, i: sighting_row(F.lit(True), j, i, s, f),
             ),
         )
@@ -211,21 +199,42 @@ def merge_observers(observers: Column) -> Column:
     Mortality and colony merge per leaf; rendered lists are replaced whole.
     NULL when the sighting has no observers array.
     """
+    return _last_wins(F.transform(observer_parts(observers), observer_record))
+
+
+def _last_wins(observer_records: Column) -> Column:
     return F.aggregate(
-        F.transform(observer_parts(observers), observer_record),
+        observer_records,
         _empty_map(),
         lambda acc, m: F.map_concat(F.map_filter(acc, lambda k, v: ~F.map_contains_key(m, k)), m),
     )
 
 
-def sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",), keep_observers: bool = False) -> DataFrame:
+def merge_members(observers: Column, members: Sequence[str]) -> Column:
+    """Fold only the given plain members and stamps; texts stay as they were sent.
+
+    Nothing else is parsed or rendered, so jobs that compare a few values read little.
+    """
+    stamps = list(spec.OBSERVER_STAMPS)
+
+    def record(o: Column) -> Column:
+        kept = F.map_filter(dedup_keys(o), lambda k, v: k.isin(list(members)))
+        return F.transform_values(kept, lambda k, v: F.when(k.isin(stamps), member(v, "@ISO8601")).otherwise(v))
+
+    return _last_wins(F.transform(observers, record))
+
+
+def sightings(
+    pages: DataFrame, carry: Sequence[str] = ("page_id",), keep_observers: bool = False, members: Sequence[str] | None = None
+) -> DataFrame:
     """Flattened sightings with their merged observer record.
 
     Columns: carried page columns, in_form, form_pos, pos, date_text,
     id_species, id_place (texts), n_observers, the three form headers both as
     inherited by member order (id_form_universal, time_start, time_stop) and
     regardless of order (*_any), and ``m``, the merged observer map.  With
-    ``keep_observers`` the parsed observers array is kept as ``observers``.
+    ``keep_observers`` the parsed observers array is kept as ``observers``; with
+    ``members`` only these observer members are folded (see ``merge_members``).
     """
     rows = explode_sightings(pages, carry)
     observers = as_array_of_maps(F.col("s")["observers"])
@@ -244,10 +253,14 @@ def sightings(pages: DataFrame, carry: Sequence[str] = ("page_id",), keep_observ
         *headers,
         observers.alias("observers"),
     )
+    if members is None:
+        merged = _built("merged_observers", lambda: merge_observers(F.col("observers")))
+    else:
+        merged = merge_members(F.col("observers"), members)
     out = staged.select(
         "*",
         F.coalesce(F.size("observers"), F.lit(0)).alias("n_observers"),
-        _built("merged_observers", lambda: merge_observers(F.col("observers"))).alias("m"),
+        merged.alias("m"),
     )
     return out if keep_observers else out.drop("observers")
 

@@ -8,10 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faunaflow import spec
-from faunaflow.functions.jsontext import PARSE_OPTIONS, dedup_keys, objects, once, parses, repaired
-
-DIM_PAGE_SCHEMA = "struct<data: array<map<string,string>>, _corrupt_record: string>"
-
+from faunaflow.functions.jsontext import PARSE_OPTIONS, dedup_keys, objects, once, page_data, repaired
 
 def parse_dimension_page(body: Column) -> Column:
     """Parse a (repaired) dimension body into struct<data: array<map>>; NULL unless it is JSON.
@@ -22,9 +19,9 @@ def parse_dimension_page(body: Column) -> Column:
 
     def data(page: Column) -> Column:
         each = objects(F.from_json(body, "struct<data: array<string>>", PARSE_OPTIONS)["data"])
-        return F.struct(F.when(page["_corrupt_record"].isNull(), page["data"]).otherwise(each).alias("data"))
+        return F.when(page.isNotNull(), F.struct(F.coalesce(page["data"], each).alias("data")))
 
-    return F.when(parses(body), once(F.from_json(body, DIM_PAGE_SCHEMA, PARSE_OPTIONS), data))
+    return once(page_data(body, "array<map<string,string>>"), data)
 
 
 def dimension_records(pages: DataFrame, carry: Sequence[str] = ("page_id", "table_name"), lower: bool = True) -> DataFrame:

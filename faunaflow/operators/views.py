@@ -56,8 +56,15 @@ def v_places(places: DataFrame, admin_units: DataFrame, territorial_units: DataF
     )
 
 
+def matchable(view: DataFrame, key: str) -> DataFrame:
+    """The rows of a view whose key no other row shares: only these match an observation."""
+    others = [c for c in view.columns if c != key]
+    one = view.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n"), *(F.first(c).alias(c) for c in others))
+    return one.where("_n = 1").select(*view.columns)
+
+
 def v_observations(observations: DataFrame, species_view: DataFrame, places_view: DataFrame) -> DataFrame:
-    """Every observation, left joined to the species and places views."""
+    """Every observation once, left joined to the ``matchable`` rows of the species and places views."""
     o = observations.alias("o")
     s = species_view.alias("s")
     p = places_view.alias("p")

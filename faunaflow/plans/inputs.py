@@ -97,10 +97,11 @@ class Warehouse:
         return recs.withColumn("rec", records.blank_code_default(F.col("rec")))
 
     def sightings(
-        self, carry: Sequence[str] = ("page_id",), snapshot: str | None = None, keep_observers: bool = False
+        self, carry: Sequence[str] = ("page_id",), snapshot: str | None = None, keep_observers: bool = False,
+        members: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Flattened sightings (stand-alone and in forms) with merged observers."""
-        return flatten.sightings(self.pages([spec.OBSERVATIONS], snapshot=snapshot), carry, keep_observers)
+        """Flattened sightings (stand-alone and in forms) with merged observers, or only ``members`` of them."""
+        return flatten.sightings(self.pages([spec.OBSERVATIONS], snapshot=snapshot), carry, keep_observers, members)
 
     def observations(
         self, carry: Sequence[str] = ("page_id",), snapshot: str | None = None, compat: bool = True, positions: bool = True
@@ -125,8 +126,8 @@ class Warehouse:
         """
         return views.v_observations(
             self.observations(positions=positions),
-            joins.broadcast_if_small(self.species_view()),
-            joins.broadcast_if_small(self.places_view()),
+            joins.broadcast_if_small(views.matchable(self.species_view(), "species_id")),
+            joins.broadcast_if_small(views.matchable(self.places_view(), "places_id")),
         )
 
     def simple_view(self) -> DataFrame:

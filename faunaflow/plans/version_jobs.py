@@ -11,10 +11,14 @@ from faunaflow.session import new_output_dir
 from faunaflow.sinks import tables
 
 
+VERSION_MEMBERS = ("id_sighting", "update_date", "insert_date")
+COMPARED = (*VERSION_MEMBERS, "count", "comment")
+
+
 def _keyed(w: Warehouse, snapshot: str | None) -> DataFrame:
     """Merged sightings of a snapshot keyed by id_sighting text (rows without it dropped)."""
     m = F.col("m")
-    s = w.sightings(snapshot=snapshot).select(
+    s = w.sightings(snapshot=snapshot, members=COMPARED).select(
         m["id_sighting"].alias("id"),
         m["count"].alias("count"),
         instant(m["update_date"]).alias("update_date"),
@@ -107,7 +111,7 @@ def sighting_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per sighting id of the latest download, with its number of copies."""
     m = F.col("m")
     return latest_versions(
-        Warehouse(spark, data_dir).sightings(),
+        Warehouse(spark, data_dir).sightings(members=(*VERSION_MEMBERS, "count")),
         page_id=F.col("page_id"),
         count=m["count"].try_cast("int"),
         update_date=instant(m["update_date"]),
