@@ -2,7 +2,8 @@
 
 Blocks of text pass points for their length and commas to the elements around them,
 discounted by the share of link text.  The element with the most points is the article's
-container; it is kept together with siblings that score well too.  Menus, headers,
+container; it is kept together with sibling articles, or else with the headings, paragraphs
+and sections beside it that are not mostly links.  Menus, headers,
 footers, sidebars, notices, adverts, forms, reader comments and code are left out first.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +41,7 @@ NOISE_WORDS = frozenset(
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 WORD = re.compile(r"[a-z0-9]+", re.I)
 ARTICLE = frozenset(["article", "main"])
+TEXT = frozenset("p pre h1 h2 h3 h4 h5 h6 li blockquote".split())
 # a start tag that ends open elements of these kinds
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 SCOPES = frozenset("ul ol dl table article main section div body".split())
@@ -50,11 +53,13 @@ def _is_noise(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("body", "html", *ARTICLE) or not attributes:
         return False
+    # a heading or paragraph of the article may be named like anything
+    by_words = not (in_article and (tag == "header" or tag in TEXT))
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in NOISE_ROLES:
             return True
-        if name in ("class", "id") and not (in_article and tag == "header") and not NOISE_WORDS.isdisjoint(WORD.findall(value)):
+        if by_words and name in ("class", "id") and not NOISE_WORDS.isdisjoint(WORD.findall(value)):
             return True
     return False
 
@@ -66,8 +71,10 @@ def main_text(page: str) -> str:
     text up to there.  Text outside any element counts as a block.
     """
     tags, parents, noise, points = ["#page"], [-1], [False], [0.0]
-    stack = [0]
-    blocks: list[tuple[int, str]] = []
+    # of each element: the block it is in, whether an article or a link is around it, whether it is an article named like a comment or teaser
+    block, in_article, in_link, aside = [0], [False], [False], [False]
+    stack, is_open = [0], Counter()
+    blocks: list[tuple[int, str, int]] = []
     pieces: list[str] = []
     links = 0
 
@@ -77,11 +84,11 @@ def main_text(page: str) -> str:
             raw = "".join(pieces)
             text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
             if text:
-                owner = next(n for n in reversed(stack) if tags[n] not in INLINE)
-                blocks.append((owner, text))
+                owner = block[stack[-1]]
+                blocks.append((owner, text, links))
                 score = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - links / len(text))
                 # a paragraph's points go to the elements around it, text elsewhere counts for its own element too
-                near = parents[owner] if tags[owner] in ("p", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote") and parents[owner] > 0 else owner
+                near = parents[owner] if tags[owner] in TEXT and parents[owner] > 0 else owner
                 weight = 1.0
                 while near > 0 and weight > 0.2:
                     points[near] += score * weight
@@ -93,9 +100,14 @@ def main_text(page: str) -> str:
         nonlocal links
         if text and not noise[stack[-1]]:
             pieces.append(text)
-            if any(tags[n] == "a" for n in stack[-4:]):
+            if in_link[stack[-1]]:
                 links += len(text)
 
+    def close(depth: int) -> None:
+        """End all elements from this depth of the stack on."""
+        is_open.subtract(tags[n] for n in stack[depth:])
+        del stack[depth:]
+
     at = 0
     for m in TOKEN.finditer(page):
         add_text(page[at : m.start()])
@@ -109,29 +121,33 @@ def main_text(page: str) -> str:
                 continue
             end_block()
         if m[2]:
-            if any(tags[n] == tag for n in stack):
-                while tags[stack.pop()] != tag:
-                    pass
+            if is_open[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if tags[stack[d]] == tag))
             continue
         if tag in VOID:
             continue
         ends = ENDS.get(tag, ())
-        if tag not in INLINE:
+        if tag not in INLINE and (is_open["p"] > 0 or any(is_open[e] > 0 for e in ends)):
             # a block ends an open paragraph with all that is open in it
             for depth in range(len(stack) - 1, 0, -1):
                 name = tags[stack[depth]]
                 if name == "p" or name in ends:
-                    del stack[depth:]
+                    close(depth)
                 elif name in SCOPES:
                     break
         up = stack[-1]
-        out = noise[up] or _is_noise(tag, m[4], any(tags[n] in ARTICLE for n in stack))
+        out = noise[up] or _is_noise(tag, m[4], in_article[up])
         if not m[4].endswith("/") or tag in INLINE or tag in SCOPES:
             tags.append(tag)
             parents.append(up)
             noise.append(out)
             points.append(0.0)
+            block.append(block[up] if tag in INLINE else len(tags) - 1)
+            in_article.append(in_article[up] or tag in ARTICLE)
+            in_link.append(tag == "a" or in_link[up] and tag in INLINE)
+            aside.append(tag in ARTICLE and any(n.lower() in ("class", "id") and not NOISE_WORDS.isdisjoint(WORD.findall(v.lower())) for n, v in ATTRIBUTE.findall(m[4])))
             stack.append(len(tags) - 1)
+            is_open[tag] += 1
     add_text(page[at:])
     end_block()
     if not blocks:
@@ -143,14 +159,21 @@ def main_text(page: str) -> str:
         if tags[up] in ARTICLE:
             best = up
         up = parents[up]
-    kept = {best}
-    if tags[best] not in ARTICLE:
-        kept |= {n for n in range(1, len(tags)) if parents[n] == parents[best] and points[n] >= 0.2 * points[best] and points[n] > 0}
-        kept |= {n for n, text in blocks if parents[n] == parents[best] and len(text) > 80}
+    beside = {n for n in range(1, len(tags)) if parents[n] == parents[best]}
+    if tags[best] in ARTICLE:
+        kept = {best} | {n for n in beside if tags[n] == tags[best] and not aside[n]}
+    else:
+        # the characters and link characters of every element beside the container
+        top, chars = [n if n in beside else -1 for n in range(len(tags))], Counter()
+        for n in range(1, len(tags)):
+            top[n] = n if n in beside else top[parents[n]]
+        for n, text, linked in blocks:
+            chars[top[n]] += len(text) - 2 * linked
+        kept = {best} | {n for n in beside if chars[n] > 0}
     inside = [False] * len(tags)
     for n in range(len(tags)):
         inside[n] = n in kept or n > 0 and inside[parents[n]]
-    return " ".join(text for n, text in blocks if inside[n])
+    return " ".join(text for n, text, _ in blocks if inside[n])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,12 @@ def budgets(sources: DataFrame, levels: Sequence[str], weights: Mapping[str, Map
     ``sources`` has the columns ``levels`` and ``tokens``.  A value without a weight in
     ``weights[level]`` weighs its tokens to the power ``alpha``.
     """
-    nodes = sources.groupBy().agg(F.lit(float(budget)).alias("budget"))
+    whole = sources
+    for level, given in weights.items():
+        # a branch keeps no room for values that get nothing
+        none = [value for value, weight in given.items() if weight <= 0]
+        sources = sources.where(~F.col(level).isin(none)) if none and level in levels else sources
+    nodes = whole.groupBy().agg(F.lit(float(budget)).alias("budget"))
     for depth, level in enumerate(levels):
         path = list(levels[: depth + 1])
         sums = sources.groupBy(*path).agg(F.sum("tokens").cast("double").alias("held")).where("held > 0")
@@ -60,7 +65,7 @@ def budgets(sources: DataFrame, levels: Sequence[str], weights: Mapping[str, Map
         children = sums.select(*path, (F.col("held") * epochs).alias("room"), weight.alias("weight"), F.col(level).alias("node")).where("weight > 0")
         joined = children.join(nodes, path[:-1]) if depth else children.crossJoin(F.broadcast(nodes))  # one row: the whole budget
         nodes = _filled(joined, path[:-1]).select(*path, "budget")
-    return sources.join(nodes, list(levels), "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
+    return whole.join(nodes, list(levels), "left").withColumn("budget", F.coalesce("budget", F.lit(0.0)))
 
 
 def mix_sources(

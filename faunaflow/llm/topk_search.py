@@ -125,7 +125,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: float =
     while True:
         last = parts <= FAN_IN
         node = F.lit(0).cast("long") if last else F.pmod(F.xxhash64("part"), F.lit(-(-parts // FAN_IN)))
-        entry = F.struct((-F.col("score")).alias("down"), "vec_id", "score")
+        entry = F.struct(F.bitwise_not("score").alias("down"), "vec_id", "score")
         lists = best.groupBy("query_id", node.alias("part")).agg(F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("top"))
         if last:
             return lists.select("query_id", F.posexplode("top").alias("at", "hit")).select("query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", "hit.score")

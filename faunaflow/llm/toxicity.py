@@ -122,7 +122,8 @@ class Model:
     ids: np.ndarray
     labels: np.ndarray
     weights: list[tuple[np.ndarray, np.ndarray]]  # of each term: the examples that hold it, in order, and its weight there
-    block_most: np.ndarray  # the largest weight of each term in each block of examples
+    block_most: list[tuple[np.ndarray, np.ndarray]]  # of each term: the blocks of examples that hold it, and its largest weight there
+    n_blocks: int
     rate: float  # of toxic examples
     rate_without: float  # of toxic examples among those without any term
 
@@ -133,8 +134,11 @@ class Model:
         return at, weight / math.sqrt(weight @ weight) if len(at) else weight
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples and their cosines, exactly; ties go to earlier examples."""
-        bound = weight @ self.block_most[at]
+        """The ``k`` most similar examples and their cosines, exactly; ties go to earlier examples, whose order comes from their texts."""
+        bound = np.zeros(self.n_blocks)
+        for t, w in zip(at, weight):
+            held, most = self.block_most[t]
+            bound[held] += w * most
         order = np.argsort(-bound, kind="stable")
         best, score, done = np.empty(0, np.int64), np.empty(0), 0
         while done < len(order) and bound[order[done]] > 0 and (len(score) < k or bound[order[done]] >= score[-1] - 1e-9):
@@ -196,16 +200,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         for at, k in docs.select("text").mapInArrow(_frequencies(vocabulary), "position long, n long").groupBy("position").agg(F.sum("n")).collect():
             frequency[at] = k
     idf = np.log((1 + total) / frequency) + 1
-    model = Model(vocabulary, idf, np.empty(0, np.int64), np.empty(0), [], np.empty(0), toxic / max(1, n), 0.0)
-    found = examples.mapInArrow(_example_vectors(model), "doc_id long, toxic int, at array<long>, weight array<double>").orderBy("doc_id", "toxic").toArrow().to_pylist()
+    model = Model(vocabulary, idf, np.empty(0, np.int64), np.empty(0), [], [], 0, toxic / max(1, n), 0.0)
+    found = examples.mapInArrow(_example_vectors(model), "doc_id long, toxic int, at array<long>, weight array<double>").orderBy(F.xxhash64("at", "weight"), "toxic", "doc_id").toArrow().to_pylist()
     model.ids, model.labels = np.array([r["doc_id"] for r in found], np.int64), np.array([r["toxic"] for r in found], float)
     held = [np.array([i for r in found for i in r["at"]], np.int64), np.repeat(np.arange(len(found)), [len(r["at"]) for r in found]), np.array([w for r in found for w in r["weight"]])]
     order = np.argsort(held[0], kind="stable")
     terms, rows_, weights = (x[order] for x in held)
     cuts = np.searchsorted(terms, np.arange(len(vocabulary) + 1))
     model.weights = [(rows_[i:j], weights[i:j]) for i, j in zip(cuts[:-1], cuts[1:])]
-    model.block_most = np.zeros((len(vocabulary), -(-len(found) // BLOCK)))
-    np.maximum.at(model.block_most, (terms, rows_ // BLOCK), weights)
+    model.n_blocks = -(-len(found) // BLOCK)
+    starts = [np.flatnonzero(np.diff(r // BLOCK, prepend=-1)) for r, _ in model.weights]
+    model.block_most = [(r[s] // BLOCK, np.maximum.reduceat(w, s) if len(s) else w) for s, (r, w) in zip(starts, model.weights)]
     # one vote for either side keeps the rate off 0 and 1
     model.rate_without = (toxic - model.labels.sum() + model.rate) / (n - len(found) + 1)
     return model

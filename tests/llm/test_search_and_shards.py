@@ -64,3 +64,9 @@ def test_written_shards_hold_all_documents(spark, tmp_path):
     sharding.write_shards(docs, sharding.pack(docs, 4), path)
     back = spark.read.parquet(path)
     assert sorted(back.select("doc_id", "text", "lang").collect()) == sorted(docs.collect())
+
+
+def test_scores_at_the_ends_of_a_long(spark):
+    rows = [(0, [1e15, 1.0]), (1, [-1e15, 3.0]), (2, [1e15, 2.0]), (3, [0.0, 1.0])]
+    got = top_k(*[spark.createDataFrame(rows, "vec_id long, embedding array<double>")] * 2, k=3).where("query_id = 0").orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 2**63 - 1), (3, 2**20), (1, -(2**63))]

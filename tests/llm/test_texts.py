@@ -69,6 +69,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert got == pytest.approx({"x": 10, "y": 190, "z": 200})
 
 
+def test_values_of_weight_zero_leave_their_share_to_siblings(spark):
+    sources = spark.createDataFrame([("a", "x", 500), ("a", "y", 10), ("b", "z", 1000)], "domain string, source string, tokens long")
+    weights = {"domain": {"a": 1.0, "b": 1.0}, "source": {"x": 0.0, "y": 1.0, "z": 1.0}}
+    got = {r.source: r.budget for r in source_mixing.budgets(sources, ["domain", "source"], weights, 400, 1.0, 1.0).collect()}
+    assert got == pytest.approx({"x": 0, "y": 10, "z": 390})
+
+
 def test_mixing_meets_weights_and_repeats_epochs(spark):
     rows = [(i, "w " * 9 + "w", "big" if i % 10 else "small") for i in range(2000)] + [(9999, None, None), (9998, "", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -130,6 +137,16 @@ def test_main_text():
     assert main_text("<nav><a>x</a></nav>") == ""
 
 
+def test_all_text_of_articles_is_kept():
+    long_text = "long, text " * 30
+    assert main_text('<article><h2 id="related-work">Related</h2><p class="share-price">Price</p><div class="share">Share</div></article>') == "Related Price"
+    assert main_text("<body><article><p>One, two</p></article><article><p>Three</p></article><footer>F</footer></body>") == "One, two Three"
+    page = f"<body><h1>Title</h1><div><p>{long_text}</p></div><div>short end</div><div><a href=x>one</a> <a>two</a></div></body>"
+    assert main_text(page) == f"Title {long_text}short end"
+    # many open tags take time in proportion
+    assert main_text("<x>" * 100_000 + "deep").endswith("deep")
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<article>a  b</article>"), (4, "u", "<p>" + "word, " * 50_000)]
     got = {r.page_id: r for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
