@@ -102,13 +102,13 @@ def quarantine_split(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def corrupt_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write undecodable pages to a quarantine table and return what it holds."""
+    """Write undecodable pages with their bodies to a quarantine table; return what it holds, without the bodies."""
     _, bad = quarantine_split(P.read_pages(spark, data_dir))
     out = bad.select(
-        "page_id", "snapshot", "table_name", "file_name", F.length("body").cast("bigint").alias("body_length"), "reason"
+        "page_id", "snapshot", "table_name", "file_name", F.length("body").cast("bigint").alias("body_length"), "reason", "body"
     )
     path = tables.overwrite(out, new_output_dir(spark, "quarantine"))
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("body")
 
 
 # ---------------------------------------------------------------- keys for the download
