@@ -19,13 +19,13 @@ from faunaflow.sources import pages as P
 
 
 class Warehouse:
-    """Inputs of one download folder (``api_pages``, ``fetch_log``, ...)."""
+    """Inputs of one download folder (``api_pages``, ``fetch_log``, ...); ``pages`` stand in for its pages."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, snapshot: str | None = None, tz: str = spec.DEFAULT_TZ):
+    def __init__(self, spark: SparkSession, data_dir: str, snapshot: str | None = None, tz: str = spec.DEFAULT_TZ, pages: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tz = tz
-        self.all_pages = P.read_pages(spark, data_dir)
+        self.all_pages = P.read_pages(spark, data_dir) if pages is None else pages
         self._snapshot = snapshot
         self._previous: str | None = None
         self._resolved = snapshot is not None
