@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers are found by pattern.  They seed a graph of
 contexts (the words just before) and instances (the identifiers).  A context scores by the
 share of its instances that are personal data of one kind, an unknown identifier by the
-contexts it appears in, and both are updated in turn.  Contexts that end with a high score
-mark the unknown identifiers that follow them as personal data too.
+contexts it appears in, and both are updated in turn.  Identifiers that score high count like
+seeds, so they lead to contexts that no fixed pattern ever followed.  Contexts that end with a
+high score mark the unknown identifiers that follow them as personal data too.
 
 Everything is built from Spark's own functions.
 """
@@ -30,7 +31,7 @@ IDENTIFIER = r"(?<!\S)(?=\S*[0-9@])\S++"  # a word with a digit or an at sign
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 ROUNDS = 3
-SUPPORT = 3  # seeds that a context must precede
+SUPPORT = 3  # seeds, or identifiers scored as high, that a context must precede
 CONFIDENCE = 0.8
 
 
@@ -106,17 +107,18 @@ def confident_contexts(mentions: DataFrame) -> DataFrame:
     ``mentions`` has ``context``, ``instance`` and ``kind`` (null if unknown).
     """
     edges = mentions.where("context <> '' and instance <> ''").groupBy("context", "instance").agg(F.max("kind").alias("seed"))
-    useful = edges.groupBy("context").agg(F.count("seed").alias("seeds"), F.count("*").alias("instances")).where(F.col("seeds") >= SUPPORT)
-    edges = stored(edges.join(useful, "context"), "context-graph")
-    scores = edges.where("seed is not null").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    sizes = edges.groupBy("context").agg(F.count("*").alias("instances")).where(F.col("instances") >= SUPPORT)
+    edges = stored(edges.join(sizes, "context"), "context-graph")
+    seeds = edges.where("seed is not null").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    scores = seeds
     for _ in range(ROUNDS):
         reached = edges.select("context", "instance", "instances").join(scores, "instance")
-        contexts = reached.groupBy("context", "kind").agg((F.sum("score") / F.max("instances")).alias("confidence"))
-        contexts = stored(contexts, "context-scores")
-        unknown = edges.where("seed is null").join(contexts, "context").groupBy("instance", "kind")
-        # contexts count as independent witnesses
+        sure = F.count_if(F.col("score") >= CONFIDENCE)
+        contexts = reached.groupBy("context", "kind").agg((F.sum("score") / F.max("instances")).alias("confidence"), sure.alias("support"))
+        contexts = stored(contexts.where(F.col("support") >= SUPPORT), "context-scores")
+        # contexts count as independent witnesses; those that mostly precede other things are none
+        unknown = edges.where("seed is null").join(contexts.where("confidence > 0.5"), "context").groupBy("instance", "kind")
         unknown = unknown.agg((1 - F.exp(F.sum(F.log(1 - F.least("confidence", F.lit(0.999)))))).alias("score"))
-        seeds = edges.where("seed is not null").select("instance", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
         scores = seeds.union(unknown)
     return contexts.where(F.col("confidence") >= CONFIDENCE).select("context", "kind")
 
