@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = minhash_dedup.near_duplicates(docs, words=5, percent=80)
-    copies = stored(groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "near-copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles.
+
+    Rows are told apart by a number of their own, so missing, repeated and clashing ids do not
+    matter: one of several equal rows stays.  Documents without words all stay.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = minhash_dedup.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), words=5, percent=80)
+    copies = stored(groups.where("not kept").select(F.col("doc_id").alias("number")), "near-copies")
+    return rows.join(broadcast_if_small(copies), "number", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
