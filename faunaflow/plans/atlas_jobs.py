@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faunaflow import spec
-from faunaflow.functions.jsontext import member
+from faunaflow.functions.jsontext import elements, member
 from faunaflow.functions.timeparts import instant, local_date
 from faunaflow.functions.typing import INT_PATTERN
 from faunaflow.operators import flatten, joins
@@ -78,7 +78,7 @@ def species_reporting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(name.isNull(), F.col("page_id")).alias("page"),
         F.when(name.isNull(), F.col("form_pos")).alias("at"),
         F.coalesce(form["full_form"] == "1", F.lit(False)).alias("complete"),
-        flatten.form_sightings(form["sightings"]).alias("sightings"),
+        elements(form["sightings"]).alias("sightings"),
     )
     species = F.transform("sightings", lambda s: member(s["species"], "@id").try_cast("bigint"))
     days = F.transform("sightings", lambda s: local_date(instant(member(s["date"], "@ISO8601"))))
