@@ -1,10 +1,12 @@
 """Atlas and publication jobs against a plain-Python model of the same tables."""
 
+import tempfile
 from collections import Counter, defaultdict
 
 import brute
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from faunaflow.plans import atlas_jobs, observation_jobs, version_jobs
 
@@ -83,6 +85,16 @@ def test_reporting_rate(spark, folder):
     assert _result(atlas_jobs.species_reporting_rate(spark, folder)) == want
 
 
+def test_reporting_rate_ignores_elements_that_are_no_sightings(spark):
+    # a page made up for the test, with a text among the sightings of its form
+    body = """{"data": {"sightings": [], "forms": [{"full_form": "1", "sightings": [
+        "none", {"date": {"@ISO8601": "2026-05-12T08:00:00+02:00"}, "species": {"@id": "7"}}]}]}}"""
+    stored = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    page = spark.sql("SELECT 1L page_id, '2026-06-01' snapshot, 'observations' table_name, 1L key_id, 1L page_no, now() fetched_at")
+    page.withColumn("body", F.lit(body)).write.parquet(f"{stored}/api_pages.parquet")
+    assert _result(atlas_jobs.species_reporting_rate(spark, stored)) == Counter([(7, 14, 1, 1, 1.0)])
+
+
 def test_occurrence_export(spark, folder):
     pages = brute.load_pages(folder)
     snap = brute.latest_snapshot(pages)
