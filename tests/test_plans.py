@@ -56,3 +56,9 @@ def test_scans_read_only_the_columns_used(spark, small_dir):
     assert schemas
     for s in schemas:
         assert "content_encoding" not in s and "file_name" not in s
+
+
+def test_observation_columns_do_not_search_the_observer_map(spark, small_dir):
+    cause = Warehouse(spark, small_dir).observations().select("extended_info_mortality_cause")
+    plan = cause._jdf.queryExecution().optimizedPlan().toString()
+    assert ".extended_info_mortality_cause" in plan and "[extended_info_mortality_cause]" not in plan
