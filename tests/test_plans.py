@@ -2,6 +2,7 @@
 
 import inspect
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from faunaflow.operators import flatten
 from faunaflow.plans import audit_jobs, dimension_jobs, observation_jobs, version_jobs
 from faunaflow.plans.inputs import Warehouse
+from faunaflow.sinks import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 
@@ -62,3 +64,15 @@ def test_observation_columns_do_not_search_the_observer_map(spark, small_dir):
     cause = Warehouse(spark, small_dir).observations().select("extended_info_mortality_cause")
     plan = cause._jdf.queryExecution().optimizedPlan().toString()
     assert ".extended_info_mortality_cause" in plan and "[extended_info_mortality_cause]" not in plan
+
+def test_clustering_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    tables.clustered(spark.range(1000).mapInArrow(counted, "id long"), path, [], ["id"])
+    assert (seen.value, spark.read.parquet(path).count()) == (1000, 1000)
