@@ -179,3 +179,13 @@ def test_transport_masks_encoded_passwords():
     assert "***" in t.mask(t.url("species", 1, None))
     for shown in ("p /w+1", "p+%2Fw%2B1", "p%20/w%2B1", "p%20%2Fw%2B1"):
         assert t.mask(f"failed: {shown}") == "failed: ***"
+
+
+def test_download_deals_many_keys_to_few_tasks():
+    def transport(table, key, cursor):
+        return api.Reply(200, False, None, False, str(key).encode())
+
+    reader = api._ApiReader({"table": "places", "keys": ",".join(map(str, range(1000))), "tasks": "8"}, transport)
+    tasks = reader.partitions()
+    assert len(tasks) == 8
+    assert sorted(int(page[6]) for t in tasks for page in reader.read(t)) == list(range(1000))
