@@ -4,8 +4,8 @@ Each document is the set of its distinct word shingles.  Every tree sends a docu
 one path: at each level the document's smallest shingle under that level's hash chooses
 the branch.  Similar documents choose alike, so they keep meeting in the same node, while
 others part after a few levels.  Nodes that are small enough are compared exhaustively on
-bit sketches; larger ones branch again, and those still large at the last level are
-compared block by block.  Independent trees are repeated until a pair at the threshold is
+bit sketches; larger ones branch again, and in those still large at the last level the sets
+not joined up yet are compared block by block.  Independent trees are repeated until a pair at the threshold is
 found with the wanted probability.
 
 Sketches only propose groups.  Links are confirmed on the full shingle sets.  A group that
@@ -117,35 +117,64 @@ def _alike(least: float):
 
 
 def _candidate_links(sets: DataFrame, least: float) -> DataFrame:
-    """Links ``a``, ``b`` between sets that meet in a node of a tree and have like sketches."""
+    """Links ``a``, ``b`` between sets that meet in a node of a tree and have like sketches.
+
+    Only the groups that links join up matter.  Sets in nodes too large to compare are first
+    dealt to small cells, another deal in every tree, which joins up most near copies to one
+    part.  From there on only sets of different parts have to meet.
+    """
     sketches = sets.select("node", "n_shingles", *(f"sketch_{k}" for k in range(SKETCH_WORDS)))
 
     def in_trees(nodes: DataFrame, trees: int) -> DataFrame:
-        return nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "chosen")
+        return nodes.select("node", "part", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), "chosen")
 
-    rows, found = in_trees(sets, FIRST_TREES), None
+    rows, found = in_trees(sets.withColumn("part", F.col("node")), FIRST_TREES), None
     for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
         path = [F.element_at("chosen", F.col("tree") * LAST_LEVEL + k + 1) for k in range(level)]
-        placed = rows.select("node", "tree", F.xxhash64("tree", *path).alias("cell"))
-        shared = placed.groupBy("cell").agg(F.count("*").alias("rows")).where("rows > 1")
+        placed = rows.select("node", "part", "tree", F.xxhash64("tree", *path).alias("cell"))
+        shared = placed.groupBy("cell").agg(F.count("*").alias("rows"), (F.min("part") < F.max("part")).alias("apart")).where("apart").drop("apart")
         placed = stored(placed.join(shared, "cell"), "nodes")
         cells = placed.where(F.col("rows") <= NODE_ROWS).select("cell", "node")
         large = placed.where(F.col("rows") > NODE_ROWS)
+        if level == FIRST_LEVEL:
+            deal = F.pmod(F.xxhash64("node", "cell"), F.ceil(F.col("rows") / NODE_ROWS))
+            cells = cells.union(large.select(F.xxhash64("cell", deal), "node"))
         if level == LAST_LEVEL:
-            # each row belongs to one block; a cell holds two blocks, and every two blocks share one
-            blocks = F.ceil(F.col("rows") * 2 / NODE_ROWS).cast("int")
-            own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-            split = large.select("cell", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-            cells = cells.union(split.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")), "node"))
-        links = cells.join(sketches, "node").repartition("cell").sortWithinPartitions("cell").mapInArrow(_alike(least), "a long, b long")
+            cells = cells.union(_parts_in_blocks(large))
+        links = _alike_in_cells(cells, sketches, least)
         found = links if found is None else found.union(links)
         if level == LAST_LEVEL or large.isEmpty():
             return found
-        own = sets.select("node", "chosen")
-        rows = in_trees(large.select("node").distinct().join(own, "node"), TREES) if level == FIRST_LEVEL else large.select("node", "tree").join(own, "node")
+        if level == FIRST_LEVEL:
+            found = stored(found, "links")
+            parts = connected_components(found).withColumnRenamed("id", "node")
+            own = large.select("node").distinct().join(sets.select("node", "chosen"), "node").join(parts, "node", "left")
+            own = stored(own.select("node", F.coalesce("component_id", "node").alias("part"), "chosen"), "crowded-sets")
+            rows = in_trees(own, TREES)
+        else:
+            rows = large.select("node", "tree").join(own, "node")
     return found
 
 
+def _parts_in_blocks(large: DataFrame) -> DataFrame:
+    """Large cells split so that any two sets of different parts share a cell of two blocks.
+
+    The sets of a cell's largest part, often nearly all, meet the others but not each other.
+    """
+    sizes = large.groupBy("cell", "part").agg(F.count("*").alias("n")).groupBy("cell")
+    rows = large.join(sizes.agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("n")), "cell")
+    in_main = F.col("part") == F.col("main")
+    main, others = (F.ceil(n * 2 / NODE_ROWS).cast("int") for n in (F.col("n"), F.col("rows") - F.col("n")))
+    own = F.when(in_main, others + F.pmod(F.xxhash64("node"), main)).otherwise(F.pmod(F.xxhash64("node"), others)).cast("int")
+    met = F.when(in_main, others).otherwise(others + main)
+    split = rows.select("cell", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+    return split.select(F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node")
+
+
+def _alike_in_cells(cells: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    return cells.join(sketches, "node").repartition("cell").sortWithinPartitions("cell").mapInArrow(_alike(least), "a long, b long")
+
+
 def _exact(words: int):
     """Arrow batches of documents to their full shingle sets."""
 
