@@ -3,10 +3,12 @@
 import os
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from faunaflow.llm import license_scan, personal_data, piece_codec, source_mixing, toxicity
+from faunaflow.llm.common import BATCH_BYTES_CONF, session_of
 from faunaflow.llm.html_text import extract_text, main_text
 
 DOCS = "doc_id long, text string"
@@ -153,3 +155,22 @@ def test_pages_with_odd_rows(spark):
     assert got[1].text == "" and got[2].text == "" and got[None].text == "a b"
     assert got[4].n_chars == len(got[4].text) == 50_000 * 6 - 1
     assert not re.search(r"\s\s", got[4].text)
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), F.lit(1_000_000)).alias("text"))
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(b)]), pa.array([b.nbytes])], names=["rows", "bytes"])
+
+    spark.conf.unset(BATCH_BYTES_CONF)
+    session_of(docs)
+    found = docs.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in found) == 40
+    assert max(r.bytes for r in found) < 12_000_000
+    # a size that the session sets itself stays
+    spark.conf.set(BATCH_BYTES_CONF, "2m")
+    session_of(docs)
+    assert spark.conf.get(BATCH_BYTES_CONF) == "2m"
+    spark.conf.unset(BATCH_BYTES_CONF)
